@@ -60,7 +60,7 @@ def parse_ratings(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no"))
     """keys..., user_id, movie_id, rating, ts, reason (null when accepted)."""
     rows = content_lines(lines, RATINGS_HEADER)
     f = split_fields(F.col("_text"))
-    fields = [unquote(f[i]) for i in range(4)]
+    fields = [unquote(F.get(f, i)) for i in range(4)]
     user, movie, rating, ts = (parse_integer(fields[0]), parse_integer(fields[1]),
                                parse_decimal(fields[2]), parse_integer(fields[3]))
     reason = (F.when(F.size(f) != 4, F.lit("field_count"))
@@ -85,9 +85,9 @@ def parse_movies(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no"))
     """keys..., movie_id, title, genres (array), year, genres_field (raw), reason."""
     rows = content_lines(lines, MOVIES_HEADER)
     f = split_fields(F.col("_text"))
-    movie_id = parse_integer(unquote(f[0]))
-    title = unquote(f[1])
-    genres_field = unquote(f[2])
+    movie_id = parse_integer(unquote(F.get(f, 0)))
+    title = unquote(F.get(f, 1))
+    genres_field = unquote(F.get(f, 2))
     genres = F.filter(genre_entries(genres_field), lambda g: g != F.lit(NO_GENRES))
     reason = (F.when(F.size(f) != 3, F.lit("field_count"))
               .when(movie_id.isNull(), F.lit("bad_number")))
