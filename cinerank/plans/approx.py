@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,39 +33,35 @@ def approx_popular_movies(spark: SparkSession, tables_dir: str, k: int = 100) ->
 
 
 def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15,
-                               min_ratings: int = 25, rank: int = 4, n_clusters: int = 64,
-                               shortlist: int = 150) -> DataFrame:
-    """Top-k lists for every user by clustered maximum-inner-product search.
+                               min_ratings: int = 25, rank: int = 4, n_bits: int = 6,
+                               shortlist: int = 150, seed: int = 11) -> DataFrame:
+    """Top-k lists for every user by bucketed maximum-inner-product search.
 
-    Users are clustered on their ALS vectors (k-means); each cluster centre
-    gets an exact shortlist of its ``shortlist`` best items from the blocked
-    engine, and each user then ranks only its cluster's shortlist, excluding
-    movies it rated. Work per user drops from the whole catalogue to the
-    shortlist; users whose taste sits far from their centre may miss items
-    the exact search would list.
+    Users are bucketed by the signs of their ALS vectors against ``n_bits``
+    random hyperplanes (one pass, no iterative clustering); each bucket's
+    mean vector gets an exact shortlist of its ``shortlist`` best items from
+    the blocked engine, and each user then ranks only its bucket's shortlist,
+    excluding movies it rated. Work per user drops from the whole catalogue
+    to the shortlist; a user far from its bucket's centre may miss items the
+    exact search would list.
     """
     raw = read_table(spark, tables_dir, "movie_ratings")
     current = current_ratings(raw).select("user_id", "movie_id", "rating", "ts").checkpoint()
     model, _ = als.fit(current, als.AlsParams(rank=rank), validate=False)
-    users = model.users().select("user_id", F.col("_u").alias("features"))
-    n_users = users.count()
-    clusters = max(1, min(n_clusters, n_users))
-    km = KMeans(k=clusters, seed=1, featuresCol="vec", predictionCol="cluster").fit(
-        users.withColumn("vec", array_to_vector("features")))
-    assigned = km.transform(users.withColumn("vec", array_to_vector("features"))).select(
-        "user_id", "features", F.col("cluster").cast("bigint"))
-    centres = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(km.clusterCenters())],
-        "user_id bigint, features array<double>")
+    planes = np.random.default_rng(seed).standard_normal((n_bits, rank))
+    bucket = F.lit(0)
+    for b, plane in enumerate(planes):
+        side = dot(F.col("features"), F.array(*[F.lit(float(x)) for x in plane])) > 0
+        bucket = bucket + F.when(side, F.lit(1 << b)).otherwise(F.lit(0))
+    users = (model.users().select("user_id", F.col("_u").alias("features"))
+             .withColumn("bucket", bucket.cast("long")).checkpoint())
+    centres = users.groupBy("bucket").agg(
+        F.array(*[F.avg(F.col("features")[j]) for j in range(rank)]).alias("features"))
     candidates = rec.eligible_movies(current, read_table(spark, tables_dir, "movies"), min_ratings,
                                      extra_cols=())
     item_vecs = candidates.select("movie_id").join(model.items(), "movie_id").select(
         "movie_id", F.col("_v").alias("features"))
-    short = top_k_dot(centres, item_vecs, shortlist).select(
-        F.col("user_id").alias("cluster"), "movie_id")
-    pairs = (assigned.join(short, "cluster")
-             .join(rec.rated_pairs(raw), ["user_id", "movie_id"], "left_anti")
-             .join(item_vecs.withColumnRenamed("features", "_v"), "movie_id"))
-    scored = pairs.select("user_id", "movie_id", dot(F.col("features"), F.col("_v")).alias("prediction"))
-    return rec.rank_within(scored, k, ["user_id"]).select("user_id", "position", "movie_id",
-                                                          "prediction")
+    short = top_k_dot(centres.withColumnRenamed("bucket", "user_id"), item_vecs, shortlist).select(
+        F.col("user_id").alias("bucket"), "movie_id")
+    shortlisted = short.join(item_vecs, "movie_id")
+    return top_k_dot(users, shortlisted, k, rec.rated_pairs(raw), group_col="bucket")
