@@ -14,7 +14,15 @@ def is_half_star(rating: Column) -> Column:
     return rating.isin(HALF_STARS)
 
 
+def valid_row_filter(user_id: Column, movie_id: Column, rating: Column) -> Column:
+    """Both ids present and the rating a half-star value, as a filter.
+
+    Plain null checks and an IN list, so the Parquet reader gets them as
+    pushed filters and skips row groups.
+    """
+    return user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull() & is_half_star(rating)
+
+
 def is_valid_rating_row(user_id: Column, movie_id: Column, rating: Column) -> Column:
-    """Both ids present and the rating a half-star value; never null."""
-    return F.coalesce(user_id.isNotNull() & movie_id.isNotNull() & is_half_star(rating),
-                      F.lit(False))
+    """Both ids present and the rating a half-star value; never null (for use as a value)."""
+    return F.coalesce(valid_row_filter(user_id, movie_id, rating), F.lit(False))

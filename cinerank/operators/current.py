@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.ratings import is_valid_rating_row
+from cinerank.functions.ratings import valid_row_filter
 
 PAIR = ["user_id", "movie_id"]
 
 
 def valid_ratings(raw: DataFrame) -> DataFrame:
     """Rows with both ids and a half-star rating."""
-    return raw.where(is_valid_rating_row(F.col("user_id"), F.col("movie_id"), F.col("rating")))
+    return raw.where(valid_row_filter(F.col("user_id"), F.col("movie_id"), F.col("rating")))
 
 
 def latest_per_pair(rows: DataFrame, with_versions: bool = False) -> DataFrame:

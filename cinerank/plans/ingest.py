@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.ratings import is_valid_rating_row
+from cinerank.functions.ratings import valid_row_filter
 from cinerank.plans.sql import CURRENT_RATINGS_CTE, HALF_STAR_LIST
 from cinerank.operators.current import current_ratings
 from cinerank.session import output_dir
@@ -106,7 +106,7 @@ def merge_profile_ratings(current: DataFrame, profiles: DataFrame) -> DataFrame:
     the latest submitted_at, then the highest rating, wins. Applying the same
     profile rows again leaves the result unchanged.
     """
-    valid = profiles.where(is_valid_rating_row(F.col("user_id"), F.col("movie_id"), F.col("rating")))
+    valid = profiles.where(valid_row_filter(F.col("user_id"), F.col("movie_id"), F.col("rating")))
     best_profile = (valid.groupBy("user_id", "movie_id")
                     .agg(F.max(F.struct("submitted_at", "rating")).alias("p"))
                     .select("user_id", "movie_id", F.col("p.rating").alias("p_rating"),

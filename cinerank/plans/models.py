@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.ratings import is_valid_rating_row
+from cinerank.functions.ratings import valid_row_filter
 from cinerank.operators import als
 from cinerank.operators import recommend as rec
 from cinerank.operators.current import current_ratings
@@ -33,7 +33,7 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_profile_rows(profiles: DataFrame, user_id: int | None = None) -> DataFrame:
     """Profile rows with both ids and a half-star rating, exact repeats counted once."""
-    rows = profiles.where(is_valid_rating_row(F.col("user_id"), F.col("movie_id"), F.col("rating")))
+    rows = profiles.where(valid_row_filter(F.col("user_id"), F.col("movie_id"), F.col("rating")))
     if user_id is not None:
         rows = rows.where(F.col("user_id") == F.lit(user_id))
     return rows.dropDuplicates(["user_id", "movie_id", "rating", "submitted_at"]).select(

@@ -128,3 +128,16 @@ def test_new_user_lists_obey_laws(spark, sf001):
         grp = grp.sort_values("position")
         assert list(grp.position) == list(range(1, len(grp) + 1))
         assert grp.prediction.is_monotonic_decreasing
+
+
+def test_fold_in_reproduces_trained_user_vectors(fitted, current):
+    from cinerank.streaming.onboarding import fold_in
+    model, _ = fitted
+    some = current.select("user_id").distinct().limit(50)
+    ratings = current.join(some, "user_id")
+    folded = {r.user_id: np.array(r.features) for r in fold_in(ratings, model, 4).collect()}
+    trained = {r.id: np.array(r.features, dtype=np.float64) for r in
+               model.user_factors.join(some.withColumnRenamed("user_id", "id"), "id").collect()}
+    assert set(folded) == set(trained)
+    for u, x in folded.items():
+        assert np.linalg.norm(x - trained[u]) <= 1e-4 * max(np.linalg.norm(x), 1e-9)
