@@ -13,7 +13,7 @@ REPORT_JOBS = ["dataset_counts", "item_stats", "user_stats", "min_support", "pre
                "monthly_rating_volume", "baseline_rmse", "genre_stats", "user_genre_preferences",
                "movies_by_year", "cold_start_popular", "persist_item_stats"]
 GENOME_JOBS = ["tag_counts_per_movie", "genome_top_tags", "tag_search_movies",
-               "genome_similar_movies"]
+               "genome_similar_movies", "recommend_similar_to_liked"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
