@@ -12,6 +12,7 @@ from cinerank.operators import recommend as rec
 from cinerank.operators.current import current_ratings
 from cinerank.operators.topk import top_k_dot
 from cinerank.sources.tables import read_table
+from cinerank.session import cut_lineage
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15
     exact search would list.
     """
     raw = read_table(spark, tables_dir, "movie_ratings")
-    current = current_ratings(raw).select("user_id", "movie_id", "rating", "ts").checkpoint()
+    current = current_ratings(raw).select("user_id", "movie_id", "rating", "ts").transform(cut_lineage)
     model, _ = als.fit(current, als.AlsParams(rank=rank), validate=False)
     planes = np.random.default_rng(seed).standard_normal((n_bits, rank))
     bucket = F.lit(0)
@@ -54,7 +55,7 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15
         side = dot(F.col("features"), F.array(*[F.lit(float(x)) for x in plane])) > 0
         bucket = bucket + F.when(side, F.lit(1 << b)).otherwise(F.lit(0))
     users = (model.users().select("user_id", F.col("_u").alias("features"))
-             .withColumn("bucket", bucket.cast("long")).checkpoint())
+             .withColumn("bucket", bucket.cast("long")).transform(cut_lineage))
     centres = users.groupBy("bucket").agg(
         F.array(*[F.avg(F.col("features")[j]) for j in range(rank)]).alias("features"))
     candidates = rec.eligible_movies(current, read_table(spark, tables_dir, "movies"), min_ratings,

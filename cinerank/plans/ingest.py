@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.ratings import valid_row_filter
 from cinerank.plans.sql import CURRENT_RATINGS_CTE, HALF_STAR_LIST
 from cinerank.operators.current import current_ratings
-from cinerank.session import output_dir
+from cinerank.session import cut_lineage, output_dir
 from cinerank.sources import archives, csv_lines
 from cinerank.sources.sinks import write_table
 from cinerank.sources.tables import read_table
@@ -28,7 +28,7 @@ def _lines(spark: SparkSession, tables_dir: str, suffix: str) -> DataFrame:
 
 def _split_write(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
     """Write accepted rows and quarantined lines as two tables; return both read back."""
-    parsed = parsed.checkpoint()
+    parsed = parsed.transform(cut_lineage)
     accepted = write_table(parsed.where(F.col("reason").isNull()), output_dir(spark, name))
     rejected = write_table(parsed.where(F.col("reason").isNotNull()),
                            output_dir(spark, name + "_quarantine"))
@@ -55,12 +55,12 @@ def ingest_zipped_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings table, which is returned.
     """
     exports = read_table(spark, tables_dir, "export_archives")
-    lines = archives.archive_lines(exports, "/ratings.csv").checkpoint()
+    lines = archives.archive_lines(exports, "/ratings.csv").transform(cut_lineage)
     write_table(lines.where(F.col("error").isNotNull()).select("path", "member", "error"),
                 output_dir(spark, "export_errors"))
     parsed = csv_lines.parse_ratings(lines.where(F.col("error").isNull()),
                                      keys=("path", "member", "line_no"))
-    parsed = parsed.checkpoint()
+    parsed = parsed.transform(cut_lineage)
     write_table(parsed.where(F.col("reason").isNotNull()), output_dir(spark, "export_quarantine"))
     accepted = write_table(
         parsed.where(F.col("reason").isNull()).select("path", "member", "line_no", "user_id",
@@ -76,7 +76,7 @@ def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     the merged catalogue is written as a new table version, rejected lines
     to a quarantine table.
     """
-    parsed = csv_lines.parse_movies(_lines(spark, tables_dir, "/movies.csv")).checkpoint()
+    parsed = csv_lines.parse_movies(_lines(spark, tables_dir, "/movies.csv")).transform(cut_lineage)
     write_table(parsed.where(F.col("reason").isNotNull()).select(*MOVIE_COLS),
                 output_dir(spark, "catalogue_quarantine"))
     corrections = (parsed.where(F.col("reason").isNull())

@@ -18,7 +18,7 @@ from cinerank.operators import recommend as rec
 from cinerank.operators.current import current_ratings
 from cinerank.operators.scoring import FactorModel, rmse_summary
 from cinerank.operators.splits import split_three_way, split_two_way
-from cinerank.session import output_dir
+from cinerank.session import cut_lineage, output_dir
 from cinerank.sources.sinks import materialize
 from cinerank.sources.tables import read_table
 
@@ -28,7 +28,7 @@ RANKS = (4, 8, 12)
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings, checkpointed for repeated use."""
     cur = current_ratings(read_table(spark, tables_dir, "movie_ratings"))
-    return cur.select("user_id", "movie_id", "rating", "ts").checkpoint()
+    return cur.select("user_id", "movie_id", "rating", "ts").transform(cut_lineage)
 
 
 def valid_profile_rows(profiles: DataFrame, user_id: int | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def tune_ranks(ratings: DataFrame, ranks=RANKS, seed: int = 0,
     Returns (metrics rows, best model, best rank, test summary row). The
     split is checkpointed once and reused by every fit.
     """
-    parts = split_three_way(ratings.select("user_id", "movie_id", "rating"), seed).checkpoint()
+    parts = split_three_way(ratings.select("user_id", "movie_id", "rating"), seed).transform(cut_lineage)
     train = parts.where(F.col("part") == "train")
     validation = parts.where(F.col("part") == "validation")
     test = parts.where(F.col("part") == "test")
@@ -137,7 +137,7 @@ def tune_rank_small_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_rmse(ratings: DataFrame, rank: int, seed: int = 0,
                  params: als.AlsParams | None = None) -> dict:
     """Fit on a 70% split, measure on the 30%: n_train, n_test, n_scored, n_dropped, rmse."""
-    parts = split_two_way(ratings.select("user_id", "movie_id", "rating"), seed).checkpoint()
+    parts = split_two_way(ratings.select("user_id", "movie_id", "rating"), seed).transform(cut_lineage)
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
     base = params or als.AlsParams()
@@ -267,7 +267,7 @@ def ranking_metrics_at_k(spark: SparkSession, tables_dir: str, k: int = 10, rank
     users with at least one relevant held-out movie; a user the model cannot
     score gets an empty list and counts with zero hits.
     """
-    parts = split_two_way(_current(spark, tables_dir), 0).checkpoint()
+    parts = split_two_way(_current(spark, tables_dir), 0).transform(cut_lineage)
     train = parts.where(F.col("part") == "train").select("user_id", "movie_id", "rating")
     test = parts.where(F.col("part") == "test")
     model, _ = als.fit(train, als.AlsParams(rank=rank), validate=False)
