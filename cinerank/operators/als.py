@@ -21,6 +21,12 @@ from cinerank.session import checkpoint_dir
 
 @dataclass
 class AlsParams:
+    """ALS settings. The defaults suit one machine; ``for_cluster`` sizes the blocks.
+
+    Block counts decide how the rating matrix is split across tasks; they
+    must stay fixed between runs for the factors to be reproducible.
+    """
+
     rank: int = 4
     max_iter: int = 10
     reg_param: float = 0.1
@@ -31,6 +37,12 @@ class AlsParams:
     item_blocks: int = 10
     checkpoint_interval: int = 10
 
+    @classmethod
+    def for_cluster(cls, spark, **overrides) -> "AlsParams":
+        """Block counts equal to the session's default parallelism (at least 10)."""
+        blocks = max(10, spark.sparkContext.defaultParallelism)
+        return cls(**{"user_blocks": blocks, "item_blocks": blocks, **overrides})
+
 
 def check_ratings(ratings: DataFrame) -> None:
     """Refuse input with a null id or rating: ALS would fail or silently skew."""

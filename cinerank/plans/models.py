@@ -179,13 +179,15 @@ def tune_small_train_full(spark: SparkSession, tables_dir: str, user_modulus: in
 # ---------------------------------------------------------------- lists from trained models
 
 def recommend_all_users_learned(spark: SparkSession, tables_dir: str, k: int = 15,
-                                min_ratings: int = 25, rank: int = 4,
-                                user_buckets: int = 16) -> DataFrame:
+                                min_ratings: int = 25, rank: int = 4, user_buckets: int = 16,
+                                files_per_bucket: int = 4) -> DataFrame:
     """Train on current ratings and write a top-k list for every user.
 
-    The lists are written partitioned by a hash bucket of user_id and sorted
-    by user within files, so a lookup of one user prunes to one partition
-    and, through Parquet statistics, to few row groups.
+    The lists are written partitioned by a hash bucket of user_id, each
+    bucket range-partitioned into ``files_per_bucket`` files sorted by user:
+    a lookup of one user prunes to one bucket folder and, through Parquet
+    min/max statistics on user_id, to few row groups, while no single task
+    writes a whole bucket.
     """
     raw = read_table(spark, tables_dir, "movie_ratings")
     current = _current(spark, tables_dir)
@@ -194,20 +196,31 @@ def recommend_all_users_learned(spark: SparkSession, tables_dir: str, k: int = 1
                                      min_ratings, extra_cols=())
     lists = rec.recommend_for_users(model, current.select("user_id"), candidates.select("movie_id"),
                                     rec.rated_pairs(raw), k)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).cast("int").alias("user_bucket")
-    table = (lists.select("user_id", "position", "movie_id", "prediction", bucket)
-             .repartition("user_bucket").sortWithinPartitions("user_id", "position"))
+    table = (lists.select("user_id", "position", "movie_id", "prediction",
+                          user_bucket(F.col("user_id"), user_buckets))
+             .repartitionByRange(user_buckets * files_per_bucket, "user_bucket", "user_id")
+             .sortWithinPartitions("user_bucket", "user_id", "position"))
     written = materialize(spark, table, "user_lists", partition_by=["user_bucket"])
     return written.select("user_id", "position", "movie_id", "prediction")
 
 
+def user_bucket(user_id, user_buckets: int):
+    """The folder bucket of a user in written list tables."""
+    return F.pmod(F.xxhash64(user_id.cast("bigint")), F.lit(user_buckets)).cast("int").alias(
+        "user_bucket")
+
+
 def lookup_user_list(spark: SparkSession, lists_path: str, user_id: int,
                      user_buckets: int = 16) -> DataFrame:
-    """Read one user's list from a table written by ``recommend_all_users_learned``."""
-    bucket = spark.range(1).select(
-        F.pmod(F.xxhash64(F.lit(user_id).cast("bigint")), F.lit(user_buckets)).cast("int")).first()[0]
+    """Read one user's list from a table written by ``recommend_all_users_learned``.
+
+    The bucket is a literal filter on the partition column, so only that
+    bucket's folder is listed and read.
+    """
+    bucket = spark.range(1).select(user_bucket(F.lit(user_id), user_buckets)).first()[0]
     table = spark.read.parquet(lists_path)
-    return table.where((F.col("user_bucket") == bucket) & (F.col("user_id") == user_id))
+    return (table.where((F.col("user_bucket") == F.lit(bucket)) & (F.col("user_id") == user_id))
+            .select("user_id", "position", "movie_id", "prediction").orderBy("position"))
 
 
 def _lists_for_users(model: FactorModel, users: DataFrame, current: DataFrame, movies: DataFrame,

@@ -141,3 +141,15 @@ def test_fold_in_reproduces_trained_user_vectors(fitted, current):
     assert set(folded) == set(trained)
     for u, x in folded.items():
         assert np.linalg.norm(x - trained[u]) <= 1e-4 * max(np.linalg.norm(x), 1e-9)
+
+
+def test_written_lists_support_lookup(spark, sf001):
+    lists = models.recommend_all_users_learned(spark, sf001)
+    path = lists.inputFiles()[0].rsplit("/user_bucket=", 1)[0]
+    some = lists.select("user_id").limit(1).first()[0]
+    got = [(r.position, r.movie_id) for r in models.lookup_user_list(spark, path, some).collect()]
+    want = [(r.position, r.movie_id) for r in
+            lists.where(F.col("user_id") == some).orderBy("position").collect()]
+    assert got == want and 0 < len(got) <= 15
+    pdf = lists.toPandas().sort_values(["user_id", "position"])
+    assert (pdf.groupby("user_id").prediction.apply(lambda s: s.is_monotonic_decreasing)).all()
