@@ -70,7 +70,7 @@ def _projector(n_in: int, n_out: int, seed: int):
 
 
 def approx_similar_movies(profiles: DataFrame, n_dims: int, k: int = 10, sketch_dims: int = 32,
-                          oversample: int = 4, seed: int = 7, **blocks) -> DataFrame:
+                          oversample: int = 8, seed: int = 7, **blocks) -> DataFrame:
     """Approximate neighbours: shortlist in a random projection, then rank exactly.
 
     Profiles are projected to ``sketch_dims`` Gaussian random directions

@@ -34,8 +34,8 @@ def approx_popular_movies(spark: SparkSession, tables_dir: str, k: int = 100) ->
 
 
 def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15,
-                               min_ratings: int = 25, rank: int = 4, n_bits: int = 6,
-                               shortlist: int = 150, seed: int = 11) -> DataFrame:
+                               min_ratings: int = 25, rank: int = 4, n_bits: int = 4,
+                               shortlist: int = 300, seed: int = 11) -> DataFrame:
     """Top-k lists for every user by bucketed maximum-inner-product search.
 
     Users are bucketed by the signs of their ALS vectors against ``n_bits``

@@ -84,3 +84,23 @@ def test_heavy_hitters_bounds(spark, sf001):
 def test_misra_gries_small_capacity():
     counters = {1: 10, 2: 5, 3: 1, 4: 1}
     assert sketches._misra_gries(counters, 2) == {1: 9, 2: 4}
+
+
+def test_approx_neighbours_recall(spark):
+    from cinerank.operators import similarity
+    from tests.conftest import sf
+    scores = read_table(spark, sf("sf0.1"), "genome_scores")
+    profiles, n_tags = similarity.genome_profiles(scores)
+    exact = similarity.similar_movies(profiles, 10).select("movie_id", "neighbour_id")
+    found = similarity.approx_similar_movies(profiles, n_tags, 10).select("movie_id", "neighbour_id")
+    assert found.join(exact, ["movie_id", "neighbour_id"]).count() >= 0.85 * exact.count()
+
+
+def test_approx_lists_obey_laws(spark, sf001):
+    lists = approx.approx_recommend_all_users(spark, sf001).toPandas()
+    raw = read_table(spark, sf001, "movie_ratings").select("user_id", "movie_id").toPandas()
+    seen = set(zip(raw.user_id, raw.movie_id))
+    assert not any((u, m) in seen for u, m in zip(lists.user_id, lists.movie_id))
+    for _, grp in lists.sort_values(["user_id", "position"]).groupby("user_id"):
+        assert list(grp.position) == list(range(1, len(grp) + 1)) and len(grp) <= 15
+        assert grp.prediction.is_monotonic_decreasing
