@@ -107,7 +107,7 @@ def read_landing_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     numbers exact; landing files are expected to be many and moderate in
     size rather than few and huge.
     """
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value"))
     lines = files.select("path", F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"))
     return lines.select("path", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")

@@ -186,3 +186,21 @@ def test_profile_merge_is_idempotent(spark, sf001):
     once = ingest.merge_profile_ratings(current, profiles).checkpoint()
     twice = ingest.merge_profile_ratings(once, profiles)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_landing_files_numbered_per_file(spark, tmp_path):
+    a = tmp_path / "drop-1"
+    a.mkdir()
+    (a / "ratings.csv").write_bytes("﻿userId,movieId,rating,timestamp\r\n1,10,4.0,5\r\n"
+                                    "userId,movieId,rating,timestamp\r\n2,20,0.5,6\r\n"
+                                    .encode("utf-8"))
+    b = tmp_path / "drop-2"
+    b.mkdir()
+    (b / "movies.csv").write_text('movieId,title,genres\n20,"Lantern, The (2001)",Comedy\n',
+                                  encoding="utf-8")
+    lines = csv_lines.read_landing_lines(spark, [str(a / "ratings.csv"), str(b / "movies.csv")])
+    ratings = csv_lines.parse_ratings(lines.where(F.col("path").endswith("/ratings.csv")))
+    got = sorted((r.line_no, r.user_id, r.reason) for r in ratings.collect())
+    assert got == [(2, 1, None), (4, 2, None)]
+    movies = csv_lines.parse_movies(lines.where(F.col("path").endswith("/movies.csv")))
+    assert [(r.line_no, r.title) for r in movies.collect()] == [(2, "Lantern, The (2001)")]
