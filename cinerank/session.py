@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -30,7 +33,13 @@ OUTPUT_DIR_CONF = "cinerank.output.dir"
 def build_session(master: str | None = None, app_name: str = "cinerank",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the settings these jobs are tuned for."""
+    """Create or fetch a session with the settings these jobs are tuned for.
+
+    AQE sizes shuffles at run time (coalescing small partitions toward 256 MB
+    and splitting skewed ones), and streaming state lives in RocksDB so
+    per-key state can exceed executor memory. Leave ``shuffle_partitions``
+    unset on a cluster so AQE starts from a generous count.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
