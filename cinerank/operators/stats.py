@@ -147,3 +147,21 @@ def catalogue_stats(current: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select("movie_id", "title",
                          F.coalesce(F.col("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
                          "avg_rating")
+
+
+def top_movies_by_genre(movies: DataFrame, current: DataFrame, k: int = 10,
+                        min_ratings: int = 25) -> DataFrame:
+    """genre, position, movie_id, title, n_ratings, avg_rating: each genre's best-rated movies.
+
+    Per-movie statistics are aggregated first, so the genre window sees one
+    row per (genre, movie); ``row_number() <= k`` is limited per genre
+    before the shuffle.
+    """
+    stats = item_stats(current).where(F.col("n_ratings") >= F.lit(min_ratings))
+    per_genre = movie_genres(movies).join(movies.select("movie_id", "title"), "movie_id").join(
+        stats, "movie_id")
+    w = Window.partitionBy("genre").orderBy(F.col("avg_rating").desc(), F.col("n_ratings").desc(),
+                                            F.col("movie_id").asc())
+    ranked = per_genre.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("position") <= k).select("genre", "position", "movie_id", "title",
+                                                       "n_ratings", "avg_rating")

@@ -416,3 +416,27 @@ SELECT m.movie_id, m.title, count(c.rating) AS n_ratings, avg(c.rating) AS avg_r
 FROM movies m LEFT JOIN current c ON c.movie_id = m.movie_id
 GROUP BY m.movie_id, m.title
 """
+
+
+def top_movies_by_genre(spark: SparkSession, tables_dir: str, k: int = 10,
+                        min_ratings: int = 25) -> DataFrame:
+    """Each genre's best-rated catalogue movies with enough current ratings."""
+    return stats.top_movies_by_genre(read_table(spark, tables_dir, "movies"),
+                                     _current(spark, tables_dir), k, min_ratings)
+
+
+TOP_MOVIES_BY_GENRE_SQL = f"""
+WITH {CURRENT_RATINGS_CTE}, {MOVIE_GENRES_CTE},
+s AS (
+  SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM current
+  GROUP BY movie_id HAVING count(*) >= 25
+),
+ranked AS (
+  SELECT g.genre, g.movie_id, m.title, s.n_ratings, s.avg_rating,
+         row_number() OVER (PARTITION BY g.genre
+                            ORDER BY s.avg_rating DESC, s.n_ratings DESC, g.movie_id) AS rn
+  FROM movie_genres g JOIN movies m ON m.movie_id = g.movie_id JOIN s ON s.movie_id = g.movie_id
+)
+SELECT genre, CAST(rn AS INTEGER) AS position, movie_id, title, n_ratings, avg_rating
+FROM ranked WHERE rn <= 10
+"""

@@ -11,7 +11,8 @@ REPORT_JOBS = ["dataset_counts", "item_stats", "user_stats", "min_support", "pre
                "sample_ratings", "rating_histogram", "arrival_lag_report", "data_quality_report",
                "orphan_ratings_report", "movie_links_check", "read_side_tables",
                "monthly_rating_volume", "baseline_rmse", "genre_stats", "user_genre_preferences",
-               "movies_by_year", "cold_start_popular", "persist_item_stats"]
+               "movies_by_year", "cold_start_popular", "persist_item_stats",
+               "top_movies_by_genre"]
 GENOME_JOBS = ["tag_counts_per_movie", "genome_top_tags", "tag_search_movies",
                "genome_similar_movies", "recommend_similar_to_liked"]
 
