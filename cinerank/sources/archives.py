@@ -27,8 +27,12 @@ LINES_SCHEMA = "member: string, line_no: bigint, line: string, error: string"
 class ArchiveLines:
     """Yield (member, line_no, line, null) for each line of each matching member.
 
-    An archive that cannot be opened yields one row with member and line
-    null and the error text; so does a member that cannot be read or decoded.
+    Each member is first read through in chunks to check it decompresses
+    cleanly, then streamed line by line (split on newline bytes only), so a
+    task holds one line at a time, not a whole member. An archive that cannot
+    be opened, or a member that fails its check, yields one row with the
+    error text and no lines; a line that is not UTF-8 yields an error row
+    for that line.
     """
 
     def eval(self, content: bytes, suffix: str):
@@ -40,12 +44,20 @@ class ArchiveLines:
             return
         for name in names:
             try:
-                text = archive.read(name).decode("utf-8")
+                with archive.open(name) as member:
+                    while member.read(1 << 20):
+                        pass
             except Exception as exc:
                 yield name, None, None, f"{type(exc).__name__}: {exc}"
                 continue
-            for i, line in enumerate(text.split("\n"), start=1):
-                yield name, i, line, None
+            with archive.open(name) as member:
+                for i, raw in enumerate(member, start=1):
+                    try:
+                        text = raw.rstrip(b"\n").decode("utf-8")
+                    except UnicodeDecodeError as exc:
+                        yield name, i, None, f"line {i}: {exc}"
+                        continue
+                    yield name, i, text, None
 
 
 def read_archives(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:
