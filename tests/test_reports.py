@@ -49,3 +49,16 @@ def test_min_support_is_monotone(spark, sf001):
     def ids(n):
         return {r[0] for r in reports.min_support(spark, sf001, n).collect()}
     assert ids(40) <= ids(25) <= ids(1)
+
+
+@pytest.mark.parametrize("name", ["monthly_rating_volume", "arrival_lag_report",
+                                  "upsert_profile_ratings"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    job = getattr(reports, name, None) or getattr(ingest, name)
+    utc = sorted(job(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(job(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
