@@ -153,3 +153,17 @@ def test_written_lists_support_lookup(spark, sf001):
     assert got == want and 0 < len(got) <= 15
     pdf = lists.toPandas().sort_values(["user_id", "position"])
     assert (pdf.groupby("user_id").prediction.apply(lambda s: s.is_monotonic_decreasing)).all()
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from cinerank.__main__ import main
+    out = str(tmp_path / "stats")
+    main(["min_support", sf001, out, "--set", "min_ratings=40"])
+    written = spark.read.parquet(out)
+    assert written.where(F.col("n_ratings") < 40).count() == 0 and written.count() > 0
+    model_dir = str(tmp_path / "model")
+    _, model = als.fit(current_ratings(read_table(spark, sf001, "movie_ratings")))
+    models.save_model(model, model_dir)
+    scored = str(tmp_path / "top")
+    main(["recommend_top_n", sf001, scored, "--model", model_dir, "--set", "user_id=9423"])
+    assert 0 < spark.read.parquet(scored).count() <= 15
