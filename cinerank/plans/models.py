@@ -184,10 +184,11 @@ def recommend_all_users_learned(spark: SparkSession, tables_dir: str, k: int = 1
     """Train on current ratings and write a top-k list for every user.
 
     The lists are written partitioned by a hash bucket of user_id, each
-    bucket range-partitioned into ``files_per_bucket`` files sorted by user:
-    a lookup of one user prunes to one bucket folder and, through Parquet
-    min/max statistics on user_id, to few row groups, while no single task
-    writes a whole bucket.
+    bucket spread over about ``files_per_bucket`` tasks by a second hash and
+    sorted by user within files: a lookup of one user prunes to one bucket
+    folder and, through Parquet min/max statistics on user_id, to few row
+    groups, while no single task writes a whole bucket and no sampling pass
+    recomputes the lists.
     """
     raw = read_table(spark, tables_dir, "movie_ratings")
     current = _current(spark, tables_dir)
@@ -196,9 +197,10 @@ def recommend_all_users_learned(spark: SparkSession, tables_dir: str, k: int = 1
                                      min_ratings, extra_cols=())
     lists = rec.recommend_for_users(model, current.select("user_id"), candidates.select("movie_id"),
                                     rec.rated_pairs(raw), k)
+    spread = F.pmod(F.hash(F.col("user_id")), F.lit(files_per_bucket))
     table = (lists.select("user_id", "position", "movie_id", "prediction",
                           user_bucket(F.col("user_id"), user_buckets))
-             .repartitionByRange(user_buckets * files_per_bucket, "user_bucket", "user_id")
+             .repartition(user_buckets * files_per_bucket, "user_bucket", spread)
              .sortWithinPartitions("user_bucket", "user_id", "position"))
     written = materialize(spark, table, "user_lists", partition_by=["user_bucket"])
     return written.select("user_id", "position", "movie_id", "prediction")
