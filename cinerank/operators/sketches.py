@@ -30,8 +30,9 @@ def distinct_raters(rows: DataFrame, lg_k: int = 12) -> DataFrame:
 def rating_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
     """movie_id, n_ratings, median, p90 from Greenwald-Khanna summaries per movie.
 
-    The rank error is at most n / accuracy; for small movies the summary
-    holds every value and the answer is the exact lower quantile.
+    The rank error is at most n / accuracy; below ``accuracy`` ratings the
+    summary holds every value and the answer is exact: the value at rank
+    ceil(q * n), as SQL's discrete quantile gives.
     """
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
     return current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),

@@ -11,6 +11,7 @@ from cinerank.operators import als, sketches
 from cinerank.operators import recommend as rec
 from cinerank.operators.current import current_ratings
 from cinerank.operators.topk import top_k_dot
+from cinerank.plans.sql import CURRENT_RATINGS_CTE
 from cinerank.sources.tables import read_table
 from cinerank.session import cut_lineage
 
@@ -27,6 +28,14 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.rating_quantiles(current_ratings(read_table(spark, tables_dir, "movie_ratings")))
 
 
+APPROX_RATING_QUANTILES_SQL = f"""
+WITH {CURRENT_RATINGS_CTE}
+SELECT movie_id, count(*) AS n_ratings, quantile_disc(rating, 0.5) AS median,
+       quantile_disc(rating, 0.9) AS p90
+FROM current GROUP BY movie_id
+"""
+
+
 def approx_popular_movies(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k most-rated movies of the raw log from one pass of mergeable summaries."""
     ids = read_table(spark, tables_dir, "movie_ratings").where(F.col("movie_id").isNotNull())

@@ -104,3 +104,9 @@ def test_approx_lists_obey_laws(spark, sf001):
     for _, grp in lists.sort_values(["user_id", "position"]).groupby("user_id"):
         assert list(grp.position) == list(range(1, len(grp) + 1)) and len(grp) <= 15
         assert grp.prediction.is_monotonic_decreasing
+
+
+def test_quantiles_exact_below_accuracy(spark, sf001):
+    from tests.oracle import assert_same
+    assert_same(approx.approx_rating_quantiles(spark, sf001), sf001,
+                approx.APPROX_RATING_QUANTILES_SQL)
