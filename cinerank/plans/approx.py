@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from cinerank.functions.vectors import dot
 from cinerank.operators import als, sketches
 from cinerank.operators import recommend as rec
-from cinerank.operators.current import current_ratings
 from cinerank.operators.topk import top_k_dot
 from cinerank.plans.sql import CURRENT_RATINGS_CTE
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import load_current_ratings, read_table
 from cinerank.session import cut_lineage
 
 
@@ -25,7 +24,7 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th percentile of each movie's current ratings."""
-    return sketches.rating_quantiles(current_ratings(read_table(spark, tables_dir, "movie_ratings")))
+    return sketches.rating_quantiles(load_current_ratings(spark, tables_dir))
 
 
 APPROX_RATING_QUANTILES_SQL = f"""
@@ -56,7 +55,7 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15
     exact search would list.
     """
     raw = read_table(spark, tables_dir, "movie_ratings")
-    current = current_ratings(raw).select("user_id", "movie_id", "rating", "ts").transform(cut_lineage)
+    current = load_current_ratings(spark, tables_dir).transform(cut_lineage)
     model, _ = als.fit(current, als.AlsParams(rank=rank), validate=False)
     planes = np.random.default_rng(seed).standard_normal((n_bits, rank))
     bucket = F.lit(0)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.ratings import valid_row_filter
 from cinerank.plans.sql import CURRENT_RATINGS_CTE, HALF_STAR_LIST
-from cinerank.operators.current import current_ratings
 from cinerank.session import cut_lineage, output_dir
 from cinerank.sources import archives, csv_lines
 from cinerank.sources.sinks import write_table
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import load_current_ratings, read_table
 
 
 RATING_COLS = ["path", "line_no", "user_id", "movie_id", "rating", "ts", "reason"]
@@ -124,8 +123,7 @@ def merge_profile_ratings(current: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def upsert_profile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current-ratings table, merge profile ratings into it, return the new version."""
-    current = current_ratings(read_table(spark, tables_dir, "movie_ratings")).select(
-        "user_id", "movie_id", "rating", "ts")
+    current = load_current_ratings(spark, tables_dir)
     table_path = write_table(current, output_dir(spark, "current_ratings"))
     merged = merge_profile_ratings(spark.read.parquet(table_path),
                                    read_table(spark, tables_dir, "new_profiles"))

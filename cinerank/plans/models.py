@@ -15,20 +15,18 @@ from pyspark.sql import functions as F
 from cinerank.functions.ratings import valid_row_filter
 from cinerank.operators import als
 from cinerank.operators import recommend as rec
-from cinerank.operators.current import current_ratings
 from cinerank.operators.scoring import FactorModel, rmse_summary
 from cinerank.operators.splits import split_three_way, split_two_way
 from cinerank.session import cut_lineage, output_dir
 from cinerank.sources.sinks import materialize
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import load_current_ratings, read_table
 
 RANKS = (4, 8, 12)
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings, checkpointed for repeated use."""
-    cur = current_ratings(read_table(spark, tables_dir, "movie_ratings"))
-    return cur.select("user_id", "movie_id", "rating", "ts").transform(cut_lineage)
+    return load_current_ratings(spark, tables_dir).transform(cut_lineage)
 
 
 def valid_profile_rows(profiles: DataFrame, user_id: int | None = None) -> DataFrame:

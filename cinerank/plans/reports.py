@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import quality, splits, stats
-from cinerank.operators.current import current_ratings, latest_per_pair, valid_ratings
+from cinerank.operators.current import latest_per_pair, valid_ratings
 from cinerank.plans.sql import (CURRENT_RATINGS_CTE, HALF_STAR_LIST, MOVIE_GENRES_CTE,
                                 RELEASE_YEAR_SQL)
 from cinerank.sources.sinks import materialize
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import load_current_ratings, read_table
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_ratings(read_table(spark, tables_dir, "movie_ratings"))
+    return load_current_ratings(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- counts
@@ -23,7 +23,7 @@ def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the ratings log and catalogue, raw and after validation."""
     raw = read_table(spark, tables_dir, "movie_ratings")
     movies = read_table(spark, tables_dir, "movies")
-    cur = current_ratings(raw).agg(F.count(F.lit(1)).alias("c"),
+    cur = _current(spark, tables_dir).agg(F.count(F.lit(1)).alias("c"),
                                    F.count_distinct("user_id").alias("u"),
                                    F.count_distinct("movie_id").alias("m"))
     cur_rows = cur.select(F.explode(F.array(

@@ -55,6 +55,27 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+# Session setting naming a maintained current-ratings table (Parquet with
+# user_id, movie_id, rating, ts), such as the one ``dedupe_ratings`` writes.
+CURRENT_TABLE_CONF = "cinerank.current.table"
+
+
+def load_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """user_id, movie_id, rating, ts: one current rating per pair.
+
+    When the session names a maintained table in ``cinerank.current.table``
+    it is read as is, so a fleet of jobs shares one deduplication of the log
+    instead of repeating it; otherwise the current ratings are derived from
+    ``movie_ratings`` under ``tables_dir``.
+    """
+    path = spark.conf.get(CURRENT_TABLE_CONF, None)
+    if path:
+        return spark.read.parquet(path).select("user_id", "movie_id", "rating", "ts")
+    from cinerank.operators.current import current_ratings
+    raw = read_table(spark, tables_dir, "movie_ratings")
+    return current_ratings(raw).select("user_id", "movie_id", "rating", "ts")
+
+
 class Tables:
     """Lazy accessors for the tables under one folder."""
 

@@ -1,6 +1,7 @@
 """Summary and quality jobs against their reference SQL, on clean and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.plans import genome, ingest, reports
 from tests.conftest import sf
@@ -62,3 +63,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_maintained_current_table_is_used(spark, sf001, tmp_path):
+    from cinerank.sources.tables import CURRENT_TABLE_CONF
+    derived = sorted(reports.item_stats(spark, sf001).collect())
+    table = reports.dedupe_ratings(spark, sf001)
+    path = str(tmp_path / "current")
+    table.where(F.col("movie_id") != 4711).write.parquet(path)
+    spark.conf.set(CURRENT_TABLE_CONF, path)
+    try:
+        from_table = {r.movie_id for r in reports.item_stats(spark, sf001).collect()}
+    finally:
+        spark.conf.unset(CURRENT_TABLE_CONF)
+    assert from_table == {r.movie_id for r in derived} - {4711}
