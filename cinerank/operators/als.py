@@ -9,6 +9,7 @@ a lost executor cost a re-read instead of a replay of every iteration.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -80,20 +81,30 @@ def factor_rows(model: FactorModel) -> DataFrame:
 
 
 def search_ranks(train: DataFrame, validation: DataFrame, ranks: list[int],
-                 params: AlsParams | None = None) -> tuple[list[dict], FactorModel, int]:
+                 params: AlsParams | None = None, parallelism: int | None = None
+                 ) -> tuple[list[dict], FactorModel, int]:
     """Fit one model per rank on ``train`` and measure RMSE on ``validation``.
 
-    Returns one metrics dict per rank (rank, rmse, n_scored), the best model
-    and its rank: the smallest non-null RMSE, the earliest rank winning ties.
-    Only these metrics reach the driver.
+    Fits run from ``parallelism`` driver threads (default: one per rank), so
+    their Spark jobs share the cluster instead of queueing; each fit is
+    seeded, so the outcome does not depend on the order they finish in.
+    Returns one metrics dict per rank (rank, rmse, n_scored) in ``ranks``
+    order, the best model and its rank: the smallest non-null RMSE, the
+    earliest rank winning ties. Only these metrics reach the driver.
     """
     base = params or AlsParams()
-    metrics, best, best_model = [], None, None
-    for rank in ranks:
+
+    def one(rank: int):
         p = AlsParams(**{**base.__dict__, "rank": rank})
         model, _ = fit(train, p, validate=False)
         row = rmse_summary(validation, model).first()
-        metrics.append({"rank": rank, "rmse": row["rmse"], "n_scored": row["n_scored"]})
-        if row["rmse"] is not None and (best is None or row["rmse"] < best["rmse"]):
-            best, best_model = metrics[-1], model
+        return {"rank": rank, "rmse": row["rmse"], "n_scored": row["n_scored"]}, model
+
+    with ThreadPoolExecutor(max_workers=parallelism or len(ranks)) as pool:
+        results = list(pool.map(one, ranks))
+    metrics = [m for m, _ in results]
+    best, best_model = None, None
+    for m, model in results:
+        if m["rmse"] is not None and (best is None or m["rmse"] < best["rmse"]):
+            best, best_model = m, model
     return metrics, best_model, (best["rank"] if best else None)
