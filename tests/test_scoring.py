@@ -112,3 +112,17 @@ def test_genre_and_year_expressions(spark):
     assert [r.g for r in out] == [["Comedy", "Drama", "Children's"], ["(no genres listed)"],
                                   ["(no genres listed)"], ["Sci-Fi", "noir"], []]
     assert [r.c for r in out] == [True, False, False, False, False]
+
+
+def test_ascii_tag_path_matches_python(spark):
+    from cinerank.functions.text import _normal_tag, is_ascii, normal_ascii_tag, normal_tag
+    tags = ["  Slow   Pacing ", "a\tb\nc\x0bd\x0ce\rf", "x\x1cy\x1fz", "   ", "", "UPPER",
+            "café", "café", "one two", "　wide　", "MiXeD\x1d "]
+    df = spark.createDataFrame([(t,) for t in tags], "tag string")
+    rows = df.select("tag", is_ascii(F.col("tag")).alias("a"),
+                     normal_ascii_tag(F.col("tag")).alias("j"),
+                     normal_tag(F.col("tag")).alias("p")).collect()
+    for r in rows:
+        assert r.p == _normal_tag(r.tag)
+        if r.a:
+            assert r.j == r.p, r.tag
