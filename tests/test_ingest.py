@@ -34,7 +34,7 @@ def _int(text):
     return None
 
 
-def ref_rating(line):
+def plain_rating(line):
     text = _clean(line)
     if not text.strip() or text == "userId,movieId,rating,timestamp":
         return "skip"
@@ -52,7 +52,7 @@ def ref_rating(line):
     return (u, m, r, t, None)
 
 
-def ref_movie(line):
+def plain_movie(line):
     text = _clean(line)
     if not text.strip() or text == "movieId,title,genres":
         return "skip"
@@ -68,26 +68,26 @@ def ref_movie(line):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_ratings_lines_match_reference(spark, scale):
+def test_ratings_lines_match_plain_parser(spark, scale):
     lines = read_table(spark, sf(scale), "csv_lines").where(F.col("path").endswith("/ratings.csv"))
     got = {(r.path, r.line_no): (r.user_id, r.movie_id, r.rating, r.ts, r.reason)
            for r in csv_lines.parse_ratings(lines).collect()}
     want = {}
     for r in lines.collect():
-        out = ref_rating(r.line)
+        out = plain_rating(r.line)
         if out != "skip":
             want[(r.path, r.line_no)] = out
     assert got == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_movie_lines_match_reference(spark, scale):
+def test_movie_lines_match_plain_parser(spark, scale):
     lines = read_table(spark, sf(scale), "csv_lines").where(F.col("path").endswith("/movies.csv"))
     got = {(r.path, r.line_no): (r.movie_id, r.title, r.genres, r.year, r.reason)
            for r in csv_lines.parse_movies(lines).collect()}
     want = {}
     for r in lines.collect():
-        out = ref_movie(r.line)
+        out = plain_movie(r.line)
         if out != "skip":
             want[(r.path, r.line_no)] = out
     assert got == want
@@ -162,7 +162,7 @@ def test_refresh_catalogue(spark, sf001):
     lines = read_table(spark, sf001, "csv_lines").where(F.col("path").endswith("/movies.csv"))
     latest = {}
     for r in sorted(lines.collect(), key=lambda r: (r.path, r.line_no)):
-        parsed = ref_movie(r.line)
+        parsed = plain_movie(r.line)
         if parsed == "skip" or parsed[4] is not None:
             continue
         f = next(csv.reader([_clean(r.line)]))
