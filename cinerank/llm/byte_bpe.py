@@ -23,7 +23,7 @@ from cinerank.llm.pair_merging import PairMerger, read_ranks, tokenizer_file
 from cinerank.llm.pretokens import Splitter, class_runs, in_portions
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-PIECES_KEPT = 1_000_000  # a task forgets merged pieces beyond this many and merges them again
+PIECES_KEPT = 400_000  # a task forgets merged pieces beyond this many and merges them again
 
 
 class PieceIds(dict):
@@ -74,28 +74,24 @@ def encode(text: Column, ranks_file: str | None = None) -> Column:
         merger = PairMerger.from_ranks(ranks)
         known = PieceIds(ranks, merger)
         for batch in batches:
-            all_ids, all_ends, all_counts = [], [], []
-            for texts in in_portions([t or "" for t in batch.to_pylist()]):
+            for texts in in_portions(t.as_py() or "" for t in batch):
                 if len(known) > PIECES_KEPT:
                     known = PieceIds(ranks, merger)
                 pieces, per_text = splitter.pieces(texts)
                 known.learn(pieces)
                 numbers = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-                first = np.array(known.first)
-                counts = first[numbers + 1] - first[numbers]
+                first = np.frombuffer(known.first, np.int64)
+                begins, counts = first[numbers], first[numbers + 1] - first[numbers]
                 total = np.concatenate(([0], np.cumsum(counts)))
-                ids = np.array(known.ids)[
-                    np.arange(total[-1]) + np.repeat(first[numbers] - total[:-1], counts)]
+                ids = np.frombuffer(known.ids, np.int64)[
+                    np.arange(total[-1]) + np.repeat(begins - total[:-1], counts)]
+                del first  # the arrays can't grow while they are looked at
                 text_ends = np.concatenate(([0], total[np.cumsum(per_text)]))
-                bytes_so_far = np.concatenate(([0], np.cumsum(widths[ids])))
                 per_text = np.diff(text_ends)
-                all_ids.append(ids)
-                all_counts.append(per_text)
-                all_ends.append(bytes_so_far[1:] - np.repeat(bytes_so_far[text_ends[:-1]], per_text))
-            counts = np.concatenate([*all_counts, np.zeros(0, np.int64)])
-            yield pa.StructArray.from_arrays(
-                [_lists(np.concatenate([*x, np.zeros(0, np.int64)]), counts)
-                 for x in (all_ids, all_ends)], ["ids", "ends"])
+                ends = np.concatenate(([0], np.cumsum(widths[ids])))
+                ends = ends[1:] - np.repeat(ends[text_ends[:-1]], per_text)
+                yield pa.StructArray.from_arrays([_lists(ids, per_text), _lists(ends, per_text)],
+                                                 ["ids", "ends"])
 
     return encode_texts(text)
 

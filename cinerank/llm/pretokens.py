@@ -12,6 +12,7 @@ numpy arrays gives the state at every character of many texts at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -162,8 +163,8 @@ class Splitter:
         return found, counts
 
 
-def in_portions(texts: list[str], most: int = 500_000):
-    """Cut a batch into runs of whole texts of about ``most`` characters, to bound memory."""
+def in_portions(texts: Iterable[str], most: int = 500_000) -> Iterator[list[str]]:
+    """Cut texts into runs of whole texts of about ``most`` characters, to bound memory."""
     portion, size = [], 0
     for text in texts:
         if portion and size + len(text) > most:

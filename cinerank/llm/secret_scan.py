@@ -204,10 +204,9 @@ def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("end", pa.int32()), ("value", pa.int32())]))
         for batch in batches:
-            spans = [x for texts in in_portions([t or "" for t in batch.to_pylist()])
-                     for x in scanner.spans(texts)]
-            yield pa.array([[dict(zip(("kind", "start", "end", "value"), s)) for s in x]
-                            for x in spans], kind)
+            for texts in in_portions(t.as_py() or "" for t in batch):
+                yield pa.array([[dict(zip(("kind", "start", "end", "value"), span)) for span in found]
+                                for found in scanner.spans(texts)], kind)
 
     return scan(text)
 

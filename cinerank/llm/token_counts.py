@@ -50,8 +50,7 @@ def count_tokens(text: Column, vocabulary_file: str | None = None) -> Column:
         splitter = Splitter(runs)
         known = PieceCounts(merger)
         for batch in batches:
-            found = []
-            for texts in in_portions([t or "" for t in batch.to_pylist()]):
+            for texts in in_portions(t.as_py() or "" for t in batch):
                 extra = np.zeros(len(texts), np.int64)
                 parts, owner = texts, np.arange(len(texts))
                 if any(s in t for s in special for t in texts):
@@ -66,8 +65,7 @@ def count_tokens(text: Column, vocabulary_file: str | None = None) -> Column:
                     np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces)))))
                 ends = np.cumsum(per_part)
                 np.add.at(extra, owner, sums[ends] - sums[ends - per_part])
-                found.append(extra)
-            yield pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))
+                yield pa.array(extra)
 
     return count_texts(text)
 
