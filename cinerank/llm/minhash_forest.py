@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank._shipping import ship_with_tasks
-from cinerank.llm.components import connected_components, local_components
+from cinerank.llm.components import connected_components
 from cinerank.session import cut_lineage
 
 WORDS = 5
 LEAST_PERCENT = 75
 HASHES = 128
 ORDERS, DEPTH = 12, 8  # sorted orders, and the signature values each is sorted by
-REACH = 64  # neighbours compared on either side
-LIKELY, SURE = 0.6, 0.87  # estimated similarity: worth confirming, nearly certain
+REACH = 256  # neighbours compared on either side
+CLOSEST = 8  # pairs that each document proposes in each order
+LIKELY = 0.6  # estimated similarity from which a pair is worth confirming
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) | np.uint64(1)
 
@@ -99,15 +100,16 @@ def _neighbour_pairs(order: np.ndarray, first: np.ndarray, sketch: np.ndarray, s
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _thinned(n: int, a: np.ndarray, b: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """Which pairs are needed to keep the same rows connected: each row's most alike
-    earlier neighbour, and all pairs across groups that nearly certain pairs form."""
-    best = np.zeros(len(a), bool)
-    by_row = np.lexsort((b, -like, a))
-    best[by_row[np.diff(a[by_row], prepend=-1) != 0]] = True
-    chosen = best & (like >= SURE)
-    group = local_components(n, a[chosen], b[chosen])
-    return best | (group[a] != group[b])
+def _most_alike(a: np.ndarray, b: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Which pairs are among the most alike of either of their rows. A dense region stays
+    connected by these, and its pairs grow with its rows, not with their square."""
+    chosen = np.zeros(len(a), bool)
+    for end, other in ((a, b), (b, a)):
+        order = np.lexsort((other, -like, end))
+        begin = np.maximum.accumulate(np.where(np.diff(end[order], prepend=-1) != 0,
+                                               np.arange(len(order)), 0))
+        chosen[order[np.arange(len(order)) - begin < CLOSEST]] = True
+    return chosen
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +126,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             now = [np.concatenate(x) for x in zip(kept, now)]
         order, first, sketch, ids = now
         a, b, like = _neighbour_pairs(order, first, sketch, seen)
-        needed = _thinned(len(ids), a, b, like)
+        needed = _most_alike(a, b, like)
         a, b, like = ids[a[needed]], ids[b[needed]], like[needed]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(like)], ["a", "b", "like"])
