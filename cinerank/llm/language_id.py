@@ -70,14 +70,13 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 200,
     """
     names = sorted(set(languages))
     of = np.array([names.index(x) for x in languages])
-    features = _unit(np.stack([ngram_presence(t) for t in texts]))
     turn = np.array([np.sum(of[:i] == k) for i, k in enumerate(of)])
     chosen = np.argsort(turn, kind="stable")[:landmarks]
-    marks = features[chosen]
+    marks = _unit(np.stack([ngram_presence(texts[i]) for i in chosen]))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
-    mapped = (features @ marks.T) @ root
+    mapped = np.stack([_unit(ngram_presence(t)) @ marks.T for t in texts]) @ root
     wanted = np.where(of[:, None] == np.arange(len(names)), 1.0, -1.0)
     share = 1 / np.bincount(of)[of]  # languages weigh the same, however many texts they have
     share *= len(of) / share.sum()
@@ -89,7 +88,7 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 200,
     return LanguageModel(names, (marks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1])
 
 
-def train(labelled: DataFrame, per_language: int = 400, landmarks: int = 200) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 200) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each language, drawn by a hash of the text.
 
     ``labelled`` has ``text`` and ``lang``. Rows without either teach nothing.
