@@ -69,7 +69,8 @@ def score_user(model: FactorModel, user_id: int, candidates: DataFrame,
     if exclude is not None:
         seen = exclude.where(F.col("user_id") == F.lit(user_id)).select("movie_id")
         cand = cand.join(seen, "movie_id", "left_anti")
-    scored = cand.withColumn("user_id", F.lit(user_id).cast("bigint")).join(user_vec, "user_id")
+    scored = cand.withColumn("user_id", F.lit(user_id).cast("bigint")).join(
+        F.broadcast(user_vec), "user_id")  # one row
     scored = scored.withColumn("prediction", F.when(F.size("_u") == F.size("_v"),
                                                     dot(F.col("_u"), F.col("_v"))))
     return scored.where(F.col("prediction").isNotNull()).drop("_u", "_v")

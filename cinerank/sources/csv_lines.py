@@ -19,19 +19,20 @@ from cinerank.functions.text import NO_GENRES, genre_entries
 RATINGS_HEADER = "userId,movieId,rating,timestamp"
 MOVIES_HEADER = "movieId,title,genres"
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Possessive repetition: a quoted field of any length is read without recursion.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), "^\ufeff", "")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted as written."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    """The line's fields, still quoted as written. A comma is put before the first, so each has one."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

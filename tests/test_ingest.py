@@ -204,3 +204,17 @@ def test_landing_files_numbered_per_file(spark, tmp_path):
     assert got == [(2, 1, None), (4, 2, None)]
     movies = csv_lines.parse_movies(lines.where(F.col("path").endswith("/movies.csv")))
     assert [(r.line_no, r.title) for r in movies.collect()] == [(2, "Lantern, The (2001)")]
+
+
+def test_odd_csv_lines(spark):
+    from cinerank.sources.csv_lines import parse_movies, parse_ratings
+    long_title = "x" * 100_000
+    ratings = spark.createDataFrame(
+        [("r", 1, ",10,4.0,5"), ("r", 2, "1,10,4.0,5\r\r"), ("r", 3, "1,10,4.0,5\r")],
+        "path string, line_no long, line string")
+    reasons = {r.line_no: r.reason for r in parse_ratings(ratings).collect()}
+    assert reasons[1] == "missing" and reasons[2] is not None and reasons[3] is None
+    movies = spark.createDataFrame([("m", 1, f'7,"{long_title}",Drama'), ("m", 2, ",Title (1999),Drama")],
+                                   "path string, line_no long, line string")
+    rows = {r.line_no: r for r in parse_movies(movies).collect()}
+    assert rows[1].title == long_title and rows[2].reason == "bad_number"
