@@ -23,6 +23,7 @@ from cinerank.llm.pair_merging import read_ranks, tokenizer_file
 TURN, TEXT, END = 60_000, 60_001, 60_002
 TURN_MARK, TEXT_MARK, END_MARK = "<|turn|>", "<|text|>", "<|end|>"
 LEARNT_ROLE = "assistant"
+SEQUENCE = "struct<ids:array<int>,loss_mask:array<tinyint>>"
 
 # What follows the first sign of control strings in this and other common
 # templates: <|...|>, <s>, </s>, <<SYS>>, <</SYS>>, [INST] and [/INST]. A word
@@ -41,7 +42,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL.replace("J", _JOINER), "")
 
 
-@F.arrow_udf("struct<ids:array<int>,loss_mask:array<tinyint>>")
 def _assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Splice reserved ids between the segments of each conversation."""
     for batch in batches:
@@ -78,7 +78,7 @@ def format_conversations(turns: DataFrame, ranks_file: str | None = None) -> Dat
         encode(escape(text), ranks_file)["ids"].alias("text"),
         (role == LEARNT_ROLE).alias("learnt")).alias("turn"))
     return (segments.groupBy("conv_id").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-            .withColumn("sequence", _assemble("turns"))
+            .withColumn("sequence", F.arrow_udf(_assemble, SEQUENCE)("turns"))
             .select("conv_id", "sequence.ids", "sequence.loss_mask"))
 
 

@@ -30,6 +30,7 @@ REACH = 256  # neighbours compared on either side
 CLOSEST = 8  # pairs that each document proposes in each order
 LIKELY = 0.6  # estimated similarity from which a pair is worth confirming
 
+SIGNED = "struct<n:bigint,digest:binary,sketch:binary,keys:array<binary>>"
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) | np.uint64(1)
 
 
@@ -57,7 +58,6 @@ def signature(own: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(">u4")
 
 
-@F.arrow_udf("struct<n:bigint,digest:binary,sketch:binary,keys:array<binary>>")
 def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size and digest of a text's set, one byte of each signature value, and the sort keys."""
     for batch in batches:
@@ -74,7 +74,6 @@ def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
              pa.array(keys, pa.list_(pa.binary()))], ["n", "digest", "sketch", "keys"])
 
 
-@F.arrow_udf("array<bigint>")
 def _shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         yield pa.array([shingles(text.as_py() or "").view(np.int64) for text in batch],
@@ -161,7 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words link with nothing. Rows that share a doc_id count as one
     document; a null doc_id links with nothing and is kept.
     """
-    signed = cut_lineage(docs.select("doc_id", _signatures("text").alias("s")).select("doc_id", "s.*"))
+    signed = cut_lineage(docs.select("doc_id", F.arrow_udf(_signatures, SIGNED)("text").alias("s")).select("doc_id", "s.*"))
     classes = (signed.where("n > 0 and doc_id is not null").groupBy("digest")
                .agg(F.min("doc_id").alias("id")))
     sets = signed.join(classes.select("digest", F.col("id").alias("doc_id")), ["digest", "doc_id"]).select(
@@ -170,7 +169,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = cut_lineage(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                       .select("doc_id", _shingle_sets("text")).distinct())
+                       .select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text")).distinct())
     # First each document's most alike partner and its smallest one, then what is still apart.
     ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "like"))
     partners = ends.groupBy("a").agg(F.max_by("b", "like").alias("best"), F.min("b").alias("least"))
