@@ -6,6 +6,10 @@ the longest common prefix stand side by side. A document is compared with its
 neighbours as long as they share a prefix: one value where documents are sparse,
 many where a region is dense. Pairs whose signatures agree are confirmed on
 their full sets.
+
+In a dense region each document proposes its most alike pairs first, which link
+most of the region. Those that had more to propose meet again, and then every
+pair counts that the links found so far leave apart.
 """
 
 from __future__ import annotations
@@ -80,20 +84,22 @@ def _shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                        pa.list_(pa.int64()))
 
 
-def _neighbour_pairs(order: np.ndarray, first: np.ndarray, sketch: np.ndarray, seen: int):
-    """Index pairs of sorted rows with a common prefix and like signatures, and their
-    estimated similarity. Pairs among the ``seen`` first rows were compared before."""
+def _neighbour_pairs(order: np.ndarray, first: np.ndarray, sketch: np.ndarray, group: np.ndarray,
+                     seen: int):
+    """Index pairs of sorted rows with a common prefix, like signatures and different groups,
+    and their estimated similarity. Pairs among the ``seen`` first rows were compared before."""
     rows, found = np.arange(max(seen, 1), len(first)), []
     for gap in range(1, REACH + 1):
         rows = rows[rows >= gap]
         rows = rows[(order[rows] == order[rows - gap]) & (first[rows] == first[rows - gap])]
         if not len(rows):
             break
+        apart = rows[group[rows] != group[rows - gap]]
         same = np.concatenate([(sketch[part] == sketch[part - gap]).mean(axis=1) for part in
-                               np.array_split(rows, len(rows) // 20_000 + 1)])
+                               np.array_split(apart, len(apart) // 20_000 + 1)])
         like = (same - 1 / 256) / (1 - 1 / 256)
         keep = like >= LIKELY
-        found.append((rows[keep], rows[keep] - gap, like[keep]))
+        found.append((apart[keep], apart[keep] - gap, like[keep]))
     if not found:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     return tuple(map(np.concatenate, zip(*found)))
@@ -111,37 +117,48 @@ def _most_alike(a: np.ndarray, b: np.ndarray, like: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in a sorted run of rows; the last rows are carried to the next batch."""
+def _candidates(batches: Iterator[pa.RecordBatch], every_pair: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbours in a sorted run of rows; the last rows are carried to the next batch.
+
+    Without ``every_pair``, rows with more pairs than they propose are marked by a
+    pair with themselves.
+    """
     kept = None
     for batch in batches:
         if not len(batch):
             continue
         key = np.frombuffer(b"".join(batch["key"].to_pylist()), ">u4").reshape(-1, DEPTH)
         sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
-        now = [batch["order"].to_numpy(), key[:, 0], sketch, batch["id"].to_numpy()]
+        now = [batch["order"].to_numpy(), key[:, 0], sketch, batch["group"].to_numpy(), batch["id"].to_numpy()]
         seen = 0 if kept is None else len(kept[0])
         if seen:
             now = [np.concatenate(x) for x in zip(kept, now)]
-        order, first, sketch, ids = now
-        a, b, like = _neighbour_pairs(order, first, sketch, seen)
-        needed = _most_alike(a, b, like)
-        a, b, like = ids[a[needed]], ids[b[needed]], like[needed]
+        *compared, ids = now
+        a, b, like = _neighbour_pairs(*compared, seen)
+        needed = np.ones(len(a), bool) if every_pair else _most_alike(a, b, like)
+        crowded = ids[np.union1d(a[~needed], b[~needed])]
+        a, b = ids[a[needed]], ids[b[needed]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(like)], ["a", "b", "like"])
+            [pa.array(np.concatenate([np.maximum(a, b), crowded])),
+             pa.array(np.concatenate([np.minimum(a, b), crowded])),
+             pa.array(np.concatenate([like[needed], np.ones(len(crowded))]))], ["a", "b", "like"])
         kept = [x[-REACH:] for x in now]
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of ids worth confirming, with their estimated similarity.
+def candidate_pairs(sets: DataFrame, every_pair: bool = False) -> DataFrame:
+    """Pairs ``a`` >= ``b`` of ids from different groups, with their estimated similarity.
 
     Rows are dealt out by ranges of the sort key, so a region of any size is
-    spread over tasks. Neighbours that a border of ranges parts meet in other orders.
+    spread over tasks. Neighbours that a border of ranges parts meet in other
+    orders. A pair of equal ids says that this row has more pairs than it proposes.
     """
-    rows = sets.select("id", "sketch", F.posexplode("keys").alias("order", "key"))
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _candidates(batches, every_pair)
+
+    rows = sets.select("id", "group", "sketch", F.posexplode("keys").alias("order", "key"))
     run = (rows.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
-           .mapInArrow(_candidates, "a bigint, b bigint, like double"))
-    return run.where("a != b").groupBy("a", "b").agg(F.max("like").alias("like"))
+           .mapInArrow(candidates, "a bigint, b bigint, like double"))
+    return run.groupBy("a", "b").agg(F.max("like").alias("like"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -165,7 +182,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("id")))
     sets = signed.join(classes.select("digest", F.col("id").alias("doc_id")), ["digest", "doc_id"]).select(
         F.col("doc_id").alias("id"), "sketch", "keys")
-    pairs = cut_lineage(candidate_pairs(sets))
+    proposed = cut_lineage(candidate_pairs(sets.withColumn("group", F.col("id"))))
+    pairs, crowded = proposed.where("a != b"), proposed.where("a = b").select(F.col("a").alias("id"))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = cut_lineage(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
@@ -179,8 +197,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = with_component(with_component(pairs, found, "a"), found, "b").where(
         "component_a != component_b").select("a", "b")
     more = cut_lineage(confirmed(apart, full))
-    found = connected_components(found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
-                                 .unionByName(more))
+    found = with_links(found, more)
+    # Crowded documents had pairs left over; only those between components can add a link.
+    rest = with_component(sets.join(crowded, "id"), found, "id").withColumnRenamed("component_id", "group")
+    last = cut_lineage(confirmed(candidate_pairs(rest, every_pair=True), full))
+    if not last.isEmpty():
+        found = with_links(found, last)
 
     member = signed.select("doc_id", F.col("n").alias("n_shingles"), "digest").join(classes, "digest", "left")
     member = member.withColumn("id", F.when(F.col("n_shingles") > 0, F.col("id")))
@@ -190,6 +212,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
+def with_links(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links are added."""
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+                                .unionByName(links))
+
+
 def with_component(pairs: DataFrame, found: DataFrame, end: str) -> DataFrame:
     """Add the component of one end of each pair; an id without links is its own."""
     return (pairs.join(found.toDF(end, f"component_{end}"), end, "left")
