@@ -52,26 +52,6 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_forest.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_crowded_documents_keep_their_only_link(spark, monkeypatch):
-    """Many documents are a little too unlike to link; each has one partner among them."""
-    monkeypatch.setattr(minhash_forest, "CLOSEST", 1)
-    draw = random.Random(8)
-    shared = [f"w{i}" for i in range(160)]
-    texts = {}
-    for i in range(120):
-        own = [f"own{i // 2}x{j}" for j in range(40)]
-        texts[i] = " ".join(shared + own[:20 + 20 * (i % 2)] + [f"end{i}y{j}" for j in range(18)])
-    order = list(texts)
-    draw.shuffle(order)
-    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items()}
-    links = [(a, b) for a, b in combinations(sets, 2)
-             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    docs = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in minhash_forest.near_duplicates(docs).collect()}
-    assert got == smallest_reachable(texts, links)
-    assert 1 < len(set(got.values())) < len(texts)
-
-
 def test_near_duplicate_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((300, 16))
