@@ -22,10 +22,12 @@ from cinerank.session import checkpoint_dir
 
 @dataclass
 class AlsParams:
-    """ALS settings. The defaults suit one machine; ``for_cluster`` sizes the blocks.
+    """ALS settings.
 
     Block counts decide how the rating matrix is split across tasks; they
-    must stay fixed between runs for the factors to be reproducible.
+    must stay fixed between runs for the factors to be reproducible. Where
+    they are not given, the session setting ``cinerank.als.blocks`` holds for
+    both (10 if unset); on a cluster, set it to about the number of cores.
     """
 
     rank: int = 4
@@ -34,16 +36,10 @@ class AlsParams:
     seed: int = 5
     implicit: bool = False
     alpha: float = 1.0
-    user_blocks: int = 10
-    item_blocks: int = 10
+    user_blocks: int | None = None
+    item_blocks: int | None = None
     checkpoint_interval: int = 10
 
-    @classmethod
-    def for_cluster(cls, spark, **overrides) -> "AlsParams":
-        """Block counts equal to the session's default parallelism (at least 10)."""
-        blocks = max(10, spark.sparkContext.defaultParallelism)
-        return cls(**{"user_blocks": blocks, "item_blocks": blocks, **overrides})
-
 
 def check_ratings(ratings: DataFrame) -> None:
     """Refuse input with a null id or rating: ALS would fail or silently skew."""
@@ -60,9 +56,10 @@ def fit(ratings: DataFrame, params: AlsParams | None = None, validate: bool = Tr
     if validate:
         check_ratings(ratings)
     checkpoint_dir(ratings.sparkSession)
+    blocks = int(ratings.sparkSession.conf.get("cinerank.als.blocks", "10"))
     als = ALS(rank=p.rank, maxIter=p.max_iter, regParam=p.reg_param, seed=p.seed,
-              implicitPrefs=p.implicit, alpha=p.alpha, numUserBlocks=p.user_blocks,
-              numItemBlocks=p.item_blocks, userCol="user_id", itemCol="movie_id",
+              implicitPrefs=p.implicit, alpha=p.alpha, numUserBlocks=p.user_blocks or blocks,
+              numItemBlocks=p.item_blocks or blocks, userCol="user_id", itemCol="movie_id",
               ratingCol="rating", coldStartStrategy="drop",
               checkpointInterval=p.checkpoint_interval)
     model = als.fit(ratings.select("user_id", "movie_id", F.col("rating").cast("float")))

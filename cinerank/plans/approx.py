@@ -52,7 +52,8 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15
     the blocked engine, and each user then ranks only its bucket's shortlist,
     excluding movies it rated. Work per user drops from the whole catalogue
     to the shortlist; a user far from its bucket's centre may miss items the
-    exact search would list.
+    exact search would list. Users who rated so much of their shortlist that
+    fewer than ``k`` movies are left get the exact search over the catalogue.
     """
     raw = read_table(spark, tables_dir, "movie_ratings")
     current = load_current_ratings(spark, tables_dir).transform(cut_lineage)
@@ -73,4 +74,9 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 15
     short = top_k_dot(centres.withColumnRenamed("bucket", "user_id"), item_vecs, shortlist).select(
         F.col("user_id").alias("bucket"), "movie_id")
     shortlisted = short.join(item_vecs, "movie_id")
-    return top_k_dot(users, shortlisted, k, rec.rated_pairs(raw), group_col="bucket")
+    rated = rec.rated_pairs(raw)
+    lists = top_k_dot(users, shortlisted, k, rated, group_col="bucket").transform(cut_lineage)
+    full = lists.where(F.col("position") == k).select("user_id")
+    rest = users.join(full, "user_id", "left_anti")
+    return (lists.join(full, "user_id", "left_semi")
+            .unionByName(top_k_dot(rest, item_vecs, k, rated)))

@@ -55,6 +55,19 @@ def test_same_seed_same_vectors(fitted, current):
     assert a == b
 
 
+def test_session_setting_sizes_the_blocks(spark, fitted, current):
+    def vectors(model):
+        return {r.id: r.features for r in model.user_factors.collect()}
+
+    explicit, _ = als.fit(current, als.AlsParams(rank=4, user_blocks=32, item_blocks=32))
+    spark.conf.set("cinerank.als.blocks", "32")
+    try:
+        by_setting, _ = als.fit(current, als.AlsParams(rank=4))
+    finally:
+        spark.conf.unset("cinerank.als.blocks")
+    assert vectors(by_setting) == vectors(explicit) != vectors(fitted[0])
+
+
 def test_beats_global_mean(fitted, current):
     model, _ = fitted
     fit_rmse = rmse_summary(current, model).first().rmse

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import sketches, splits
+from cinerank.operators import recommend, sketches, splits
 from cinerank.operators.current import current_ratings
 from cinerank.plans import approx
 from cinerank.sources.tables import read_table
@@ -106,6 +106,20 @@ def test_approx_lists_obey_laws(spark, sf001):
         assert grp.prediction.is_monotonic_decreasing
 
 
+def test_approx_lists_are_full_beyond_the_shortlist(spark, sf001, current):
+    """Many users have rated part of a shortlist that is no longer than a list."""
+    lists = approx.approx_recommend_all_users(spark, sf001, shortlist=15)
+    candidates = recommend.eligible_movies(current, read_table(spark, sf001, "movies"), 25, extra_cols=())
+    rated = (recommend.rated_pairs(read_table(spark, sf001, "movie_ratings")).distinct()
+             .join(candidates.select("movie_id"), "movie_id").groupBy("user_id").agg(F.count("*").alias("rated")))
+    users = current.select("user_id").distinct().join(rated, "user_id", "left")
+    wanted = F.least(F.lit(15), F.lit(candidates.count()) - F.coalesce("rated", F.lit(0)))
+    sizes = lists.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("movie_id").alias("different"))
+    short = users.join(sizes, "user_id", "left").where(
+        (F.coalesce("n", F.lit(0)) != wanted) | (F.col("n") != F.col("different")))
+    assert short.count() == 0
+
+
 def test_quantiles_exact_below_accuracy(spark, sf001):
     from tests.oracle import assert_same
     assert_same(approx.approx_rating_quantiles(spark, sf001), sf001,
