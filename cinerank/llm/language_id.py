@@ -94,9 +94,14 @@ def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 200) ->
     ``labelled`` has ``text`` and ``lang``. Rows without either teach nothing.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Only the lowest hashes can be drawn. Four times the wanted share leaves enough of
+    # them, and the window of a common language stays small, however many texts it has.
+    counts = labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("_texts"))
+    share = (F.xxhash64("text") / F.lit(2.0 ** 63) + 1) / 2
+    low = (known.select("lang", "text").join(F.broadcast(counts), "lang")  # one row per language
+           .where(share <= 4 * per_language / F.col("_texts")))
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    # Hashes first: the window then keeps a few rows per language before any text moves far.
-    rows = (known.select("lang", "text").withColumn("_place", F.row_number().over(drawn))
+    rows = (low.withColumn("_place", F.row_number().over(drawn))
             .where(F.col("_place") <= per_language)
             .orderBy(F.xxhash64("text"), "lang").select("text", "lang").collect())
     if not rows:
