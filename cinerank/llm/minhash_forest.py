@@ -1,21 +1,21 @@
-"""Near-duplicate documents by an LSH forest.
-
-Every distinct set of five-word shingles gets a MinHash signature. The signature
-is read in several orders; in each, documents are sorted by it, and those with
-the longest common prefix stand side by side. A document is compared with its
-neighbours as long as they share a prefix: one value where documents are sparse,
-many where a region is dense. Pairs whose signatures agree are confirmed on
-their full sets.
+"""Near-duplicate documents by MinHash groups and full comparison.
+
+Every distinct set of five-word shingles gets a MinHash signature. Documents that
+agree in two of its values, at any of several places, meet and compare whole
+signatures. Those connected by like signatures form a neighbourhood, and inside it
+the full sets are compared. Tasks return only links that connect what they hold, so
+rows grow with the documents of a dense region and not with its pairs, and no
+document has a limit on whom it is compared with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank._shipping import ship_with_tasks
@@ -25,12 +25,12 @@ from cinerank.session import cut_lineage
 WORDS = 5
 LEAST_PERCENT = 75
 HASHES = 128
-ORDERS, DEPTH = 12, 8  # sorted orders, and the signature values each is sorted by
-REACH = 256  # neighbours compared on either side
-CLOSEST = 8  # pairs that each document proposes in each order
-LIKELY = 0.6  # estimated similarity from which a pair is worth confirming
+PLACES = 16  # pairs of signature values by which documents meet
+LIKELY = 0.6  # estimated similarity from which full sets are compared
+TOGETHER = 256  # rows of a group that one task compares without dividing it
+MOST_BROADCAST = 100_000  # divided groups
 
-SIGNED = "struct<n:bigint,digest:binary,sketch:binary,keys:array<binary>>"
+SIGNED = "struct<n:bigint,digest:binary,sketch:binary,meets:array<bigint>>"
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) | np.uint64(1)
 
 
@@ -55,101 +55,143 @@ def signature(own: np.ndarray) -> np.ndarray:
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for first in range(0, len(own), 4096):
         np.minimum(least, (own[first:first + 4096, None] * _MULTIPLIERS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(">u4")
+    return least >> np.uint64(32)
 
 
 def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Size and digest of a text's set, one byte of each signature value, and the sort keys."""
+    """Size and digest of a text's set, one byte of each signature value, and the groups it meets others in."""
     for batch in batches:
-        sizes, digests, sketches, keys = [], [], [], []
+        sizes, digests, sketches, meets = [], [], [], []
         for text in batch:
             own = shingles(text.as_py() or "")
             least = signature(own)
             sizes.append(len(own))
             digests.append(xxhash.xxh3_128_digest(own.tobytes()))
             sketches.append((least & 255).astype(np.uint8).tobytes())
-            keys.append([least[i * DEPTH:(i + 1) * DEPTH].tobytes() for i in range(ORDERS)])
+            two = (least[:PLACES] << np.uint64(32)) | least[PLACES:2 * PLACES]
+            meets.append((two * _MULTIPLIERS[:PLACES]).view(np.int64))
         yield pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
-             pa.array(keys, pa.list_(pa.binary()))], ["n", "digest", "sketch", "keys"])
+             pa.array(meets, pa.list_(pa.int64()))], ["n", "digest", "sketch", "meets"])
 
 
-def _shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield pa.array([shingles(text.as_py() or "").view(np.int64) for text in batch],
-                       pa.list_(pa.int64()))
-
-
-def _neighbour_pairs(order: np.ndarray, first: np.ndarray, sketch: np.ndarray, seen: int):
-    """Index pairs of sorted rows with a common prefix and like signatures, and their
-    estimated similarity. Pairs among the ``seen`` first rows were compared before."""
-    rows, found = np.arange(max(seen, 1), len(first)), []
-    for gap in range(1, REACH + 1):
-        rows = rows[rows >= gap]
-        rows = rows[(order[rows] == order[rows - gap]) & (first[rows] == first[rows - gap])]
-        if not len(rows):
-            break
-        same = np.concatenate([(sketch[part] == sketch[part - gap]).mean(axis=1) for part in
-                               np.array_split(rows, len(rows) // 20_000 + 1)])
-        like = (same - 1 / 256) / (1 - 1 / 256)
-        keep = like >= LIKELY
-        found.append((rows[keep], rows[keep] - gap, like[keep]))
-    if not found:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _most_alike(a: np.ndarray, b: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """Which pairs are among the most alike of either of their rows. A dense region stays
-    connected by these, and its pairs grow with its rows, not with their square."""
-    chosen = np.zeros(len(a), bool)
-    for end, other in ((a, b), (b, a)):
-        order = np.lexsort((other, -like, end))
-        begin = np.maximum.accumulate(np.where(np.diff(end[order], prepend=-1) != 0,
-                                               np.arange(len(order)), 0))
-        chosen[order[np.arange(len(order)) - begin < CLOSEST]] = True
-    return chosen
-
-
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in a sorted run of rows; the last rows are carried to the next batch."""
-    kept = None
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``cell``, cut only between cells, and where cells begin and end."""
+    kept = []
+
+    def joined(parts):
+        table = pa.Table.from_batches(parts)
+        cell = table["cell"].to_numpy()
+        return table, np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+
     for batch in batches:
         if not len(batch):
             continue
-        key = np.frombuffer(b"".join(batch["key"].to_pylist()), ">u4").reshape(-1, DEPTH)
-        sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
-        now = [batch["order"].to_numpy(), key[:, 0], sketch, batch["id"].to_numpy()]
-        seen = 0 if kept is None else len(kept[0])
-        if seen:
-            now = [np.concatenate(x) for x in zip(kept, now)]
-        order, first, sketch, ids = now
-        a, b, like = _neighbour_pairs(order, first, sketch, seen)
-        needed = _most_alike(a, b, like)
-        a, b, like = ids[a[needed]], ids[b[needed]], like[needed]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(like)], ["a", "b", "like"])
-        kept = [x[-REACH:] for x in now]
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of ids worth confirming, with their estimated similarity.
-
-    Rows are dealt out by ranges of the sort key, so a region of any size is
-    spread over tasks. Neighbours that a border of ranges parts meet in other orders.
+        cell = batch["cell"].to_numpy()
+        last = int(np.searchsorted(cell, cell[-1]))  # where the cell begins that may go on
+        if last:
+            kept.append(batch.slice(0, last))
+        if kept and (last or kept[-1]["cell"][-1].as_py() != cell[0]):
+            yield joined(kept)
+            kept = []
+        kept.append(batch.slice(last))
+    if kept:
+        yield joined(kept)
+
+
+def _connecting(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[int], list[int]]:
+    """Links that connect each of n rows with all it reaches. ``near`` tells which of some
+    rows are linked with one. Rows that are reached already are not compared again."""
+    a, b, reached, left = [], [], [0], np.arange(1, n)
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+            continue
+        row = reached.pop()
+        linked = near(row, left)
+        found = left[linked].tolist()
+        if found:
+            a += [row] * len(found)
+            b += found
+            reached += found
+            left = left[~linked]
+    return a, b
+
+
+def _pairs(ids: np.ndarray, a: list[int], b: list[int]) -> pa.RecordBatch:
+    a, b = ids[np.array(a, int)], ids[np.array(b, int)]
+    return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+
+def _like_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Connecting links between rows of a cell with like signatures."""
+    least = HASHES * (LIKELY + (1 - LIKELY) / 256)  # bytes are the same by chance, too
+    for table, borders in _whole_cells(batches):
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        a, b = [], []
+        for first, end in zip(borders[:-1], borders[1:]):
+            if end - first > 1:
+                own = sketch[first:end]
+                x, y = _connecting(end - first, lambda row, others: np.count_nonzero(
+                    own[others] == own[row], axis=1) >= least)
+                a += [first + i for i in x]
+                b += [first + i for i in y]
+        yield _pairs(table["id"].to_numpy(), a, b)
+
+
+def _connecting_sets(sets: list[np.ndarray]) -> tuple[list[int], list[int]]:
+    """Connecting links between sets that share at least 75 of 100 of their union."""
+    sizes = np.array([len(x) for x in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(values), np.uint8)
+
+    def near(row: int, others: np.ndarray) -> np.ndarray:
+        least, most = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
+        linked = 100 * least >= LEAST_PERCENT * most
+        some = others[linked]
+        if len(some):
+            marked[codes[row]] = 1
+            begin = np.cumsum(sizes[some]) - sizes[some]
+            shared = np.add.reduceat(marked[np.concatenate([codes[i] for i in some])], begin, dtype=np.int64)
+            marked[codes[row]] = 0
+            linked[linked] = 100 * shared >= LEAST_PERCENT * (sizes[some] + sizes[row] - shared)
+        return linked
+
+    return _connecting(len(sets), near)
+
+
+def _like_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Connecting links between rows of a cell whose texts are near duplicates."""
+    for table, borders in _whole_cells(batches):
+        text, a, b = table["text"], [], []
+        for first, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            if end - first > 1:
+                sets = [shingles(t or "") for t in text.slice(first, end - first).to_pylist()]
+                full = [i for i, own in enumerate(sets) if len(own)]
+                x, y = _connecting_sets([sets[i] for i in full]) if full else ([], [])
+                a += [first + full[i] for i in x]
+                b += [first + full[i] for i in y]
+        yield _pairs(table["id"].to_numpy(), a, b)
+
+
+def in_cells(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal out rows with ``id`` and ``group`` so that any two of a group share a ``cell``.
+
+    ``groups`` holds the ``group`` of every row. A large group is divided into blocks,
+    and each two blocks are a cell. Blocks grow with the root of the group's size, and
+    so does the number of cells that a row goes to.
     """
-    rows = sets.select("id", "sketch", F.posexplode("keys").alias("order", "key"))
-    run = (rows.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
-           .mapInArrow(_candidates, "a bigint, b bigint, like double"))
-    return run.where("a != b").groupBy("a", "b").agg(F.max("like").alias("like"))
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full sets share at least 75 of 100 of their union."""
-    both = (pairs.select("a", "b").join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(100 * shared >= LEAST_PERCENT * union).select("a", "b")
+    large = cut_lineage(groups.groupBy("group").agg(F.count("*").alias("_rows")).where(F.col("_rows") > TOGETHER)
+                        .select("group", F.ceil(2 * F.sqrt(F.col("_rows") / TOGETHER)).alias("_blocks")))
+    if large.count() <= MOST_BROADCAST:
+        large = F.broadcast(large)
+    own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), own)
+    cells = F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
+    cells = F.when(F.col("_blocks").isNull(), F.array("group")).otherwise(cells)
+    return (rows.join(large, "group", "left").withColumn("cell", F.explode(cells)).drop("group", "_blocks")
+            .repartition("cell").sortWithinPartitions("cell"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,28 +203,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document; a null doc_id links with nothing and is kept.
     """
     signed = cut_lineage(docs.select("doc_id", F.arrow_udf(_signatures, SIGNED)("text").alias("s")).select("doc_id", "s.*"))
-    classes = (signed.where("n > 0 and doc_id is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("id")))
-    sets = signed.join(classes.select("digest", F.col("id").alias("doc_id")), ["digest", "doc_id"]).select(
-        F.col("doc_id").alias("id"), "sketch", "keys")
-    pairs = cut_lineage(candidate_pairs(sets))
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = cut_lineage(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                       .select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text")).distinct())
-    # First each document's most alike partner and its smallest one, then what is still apart.
-    ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "like"))
-    partners = ends.groupBy("a").agg(F.max_by("b", "like").alias("best"), F.min("b").alias("least"))
-    first = partners.select("a", F.explode(F.array("best", "least")).alias("b")).distinct()
-    links = cut_lineage(confirmed(first, full))
-    found = connected_components(links)
-    apart = with_component(with_component(pairs, found, "a"), found, "b").where(
-        "component_a != component_b").select("a", "b")
-    more = cut_lineage(confirmed(apart, full))
-    found = connected_components(found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
-                                 .unionByName(more))
-
-    member = signed.select("doc_id", F.col("n").alias("n_shingles"), "digest").join(classes, "digest", "left")
+    # Signatures follow from the set, so any row of a class has the right one.
+    classes = cut_lineage(signed.where("n > 0 and doc_id is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("meets").alias("meets")))
+    met = classes.select("id", "sketch", F.explode("meets").alias("group"))
+    likely = in_cells(met, met.select("group")).mapInArrow(_like_signatures, "a bigint, b bigint")
+    near = connected_components(likely)
+
+    hoods = near.select("id", F.col("component_id").alias("group"))
+    hoods = cut_lineage(hoods.unionByName(near.select(F.col("component_id").alias("id"),
+                                                      F.col("component_id").alias("group")).distinct()))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(hoods, "id").distinct()
+    found = connected_components(in_cells(texts, hoods).mapInArrow(_like_texts, "a bigint, b bigint"))
+
+    member = signed.select("doc_id", F.col("n").alias("n_shingles"), "digest").join(
+        classes.select("digest", "id"), "digest", "left")
     member = member.withColumn("id", F.when(F.col("n_shingles") > 0, F.col("id")))
     component = F.coalesce("component_id", "id", "doc_id")
     return (member.join(found, "id", "left")
@@ -190,10 +225,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
-def with_component(pairs: DataFrame, found: DataFrame, end: str) -> DataFrame:
-    """Add the component of one end of each pair; an id without links is its own."""
-    return (pairs.join(found.toDF(end, f"component_{end}"), end, "left")
-            .withColumn(f"component_{end}", F.coalesce(f"component_{end}", end)))
-
-
 ship_with_tasks(__name__)

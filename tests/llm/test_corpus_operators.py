@@ -52,6 +52,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_forest.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_inside_a_crowd_that_is_almost_alike(spark):
+    # Made-up texts on one template: any two share 73 % of their shingles, partners 78 %.
+    template = " ".join(f"t{i}" for i in range(170))
+    rows = []
+    for i in range(3000):
+        own = [f"w{i}x{k}" for k in range(30)]
+        if i < 120:
+            own[:6] = [f"p{i // 2}x{k}" for k in range(6)]
+        rows.append((i, f"{template} {' '.join(own)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.component_id for r in minhash_forest.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 if i < 120 else i for i in range(3000)}
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((300, 16))
