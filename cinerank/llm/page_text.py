@@ -128,31 +128,40 @@ def _threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
-def main_text(html: str, spread: float = 1.0) -> str:
-    """Blocks of the main text, joined by blank lines; empty if the page has none."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    lines = parser.lines
-    if not lines:
-        return ""
+def _dense(lines: list[tuple[str, int, int]], spread: float) -> np.ndarray:
+    """Characters of each line whose smoothed text-to-tag ratio is above the threshold, else 0."""
     ratios = np.array([len(text) / (tags + 1) for text, tags, _ in lines])
     reach = np.arange(-3, 4)
     weights = np.exp(-reach ** 2 / (2 * spread ** 2))
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), weights / weights.sum(), "valid")
     content = smooth >= min(_threshold(smooth), smooth.max())
-    marked = {kind for _, _, region in lines if (kind := parser.region_kind[region]) != "body"}
-    if marked:  # the page itself says where its articles are
-        kind = "article" if "article" in marked else "main"
-        return "\n\n".join(t for t, _, r in lines if parser.region_kind[r] == kind)
-    # Text above the threshold, summed over each region and all that lie in it.
+    return np.array([len(text) for text, _, _ in lines]) * content
+
+
+def _held(parser: _Lines, lines: list[tuple[str, int, int]], dense: np.ndarray) -> dict[int, int]:
+    """Dense text of each region and all that lie in it."""
     held = dict.fromkeys(parser.parent, 0)
-    for (text, _, region), good in zip(lines, content):
-        held[region] += len(text) * bool(good)
+    for (_, _, region), size in zip(lines, dense.tolist()):
+        held[region] += size
     for region in sorted(held, reverse=True)[:-1]:
         held[parser.parent[region]] += held[region]
-    # The innermost region that still holds nearly all of it.
+    return held
+
+
+def main_text(html: str, spread: float = 1.0) -> str:
+    """Blocks of the main text, joined by blank lines; empty if the page has none."""
+    parser = _Lines()
+    parser.feed(html)
+    parser.close()
+    lines = parser.lines
+    if not lines:
+        return ""
+    held = _held(parser, lines, _dense(lines, spread))
+    # The innermost region that still holds nearly all of it, with the whole article it lies in.
     best = max(r for r, size in held.items() if size >= 0.8 * held[0])
+    while parser.region_kind[best] != "body" and (
+            parser.region_kind[parser.parent[best]] == parser.region_kind[best]):
+        best = parser.parent[best]
 
     def inside(region: int) -> bool:
         while region > best:

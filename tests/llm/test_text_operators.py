@@ -96,6 +96,15 @@ def test_main_text_without_surroundings():
     assert page_text.main_text("<p>a<p>b</div></div>c") == "a\n\nb\n\nc"
 
 
+LONG = "A long text that is the article of this page, with many words in one block."
+
+
+def test_main_text_beside_a_teaser_card():
+    page = (f"<body><main><h1>T</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></main>"
+            "<div><article><a>Read this</a></article></div></body>")
+    assert page_text.main_text(page).split("\n\n") == ["T", LONG, LONG, LONG]
+
+
 def test_fingerprints_survive_an_insertion(spark):
     words = random.Random(3)
     text = " ".join("".join(words.choices("abcdefgh", k=6)) for _ in range(2000))
