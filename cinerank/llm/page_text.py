@@ -1,11 +1,12 @@
 """The main text of web pages.
 
 Parser events give one line per block of a page: its text, how many tags it
-holds and where it stands. Lines in menus, forms, footers and the like are no
-candidates. Of the others, text-to-tag ratios are smoothed with a Gaussian and
-two clusters of them are told apart by a threshold. The region that holds most
-text above the threshold is the article, and all its lines are kept, short ones
-too.
+holds and where it stands. Lines in menus, footers and the like are no
+candidates. Text-to-tag ratios of the others are smoothed with a Gaussian and two
+clusters of them are told apart by a threshold. Forms and blocks named like
+boilerplate are left out unless the page has hardly any text above the threshold
+elsewhere. The region that holds most of what is left is the article, and all its
+lines are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cinerank._shipping import ship_with_tasks
 
 UNSEEN = frozenset("script style noscript template head title svg math iframe object".split())
-ASIDE = frozenset("nav footer aside form button select textarea menu dialog".split())
+ASIDE = frozenset("nav footer aside button select textarea menu dialog".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary "
@@ -35,11 +36,12 @@ BOILERPLATE = re.compile(
     r"comments?|disqus|replies|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|"
     r"related|recommend\w*|newsletter|subscribe|signup|login|widget|pager|pagination|toolbar|"
     r"copyright|legal|skip)([-_\s]|$)", re.I)
-ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
+WRAPPED = 0.2  # share of the dense text below which the article must lie in a doubtful block
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags inside, region, is in an article) per block, in page order."""
+    """Collects (text, tags inside, region) per block, in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -47,6 +49,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.region_kind = {0: "body"}
         self.parent = {0: 0}
+        self.doubtful = {0: 0}  # the innermost form or block with a boilerplate name around a region
         self.parts: list[str] = []
         self.tags = 0
 
@@ -62,6 +65,10 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end_line()
+            # The end tag of a head may be missing.
+            if tag == "body" or self.stack and self.stack[-1][0] == "head":
+                head = next((i for i, x in enumerate(self.stack) if x[0] == "head"), len(self.stack))
+                del self.stack[head:]
             # A block ends a paragraph that was left open, with what is open inside it.
             for i in range(len(self.stack) - 1, -1, -1):
                 if self.stack[i][0] in BLOCKS:
@@ -78,14 +85,17 @@ class _Lines(HTMLParser):
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
         in_article = "article" in (self.region_kind[region], tag)
+        doubtful = tag not in ("body", "html", "article", "main") and (
+            tag == "form" or (named.get("role") or "").lower() == "form" or bool(BOILERPLATE.search(names)))
         left_out = (left_out or tag in UNSEEN or tag in ASIDE or "hidden" in named
                     or (tag == "header" and not in_article)
                     or (named.get("role") or "").lower() in ROLES
-                    or (tag not in ("body", "html", "article", "main") and bool(BOILERPLATE.search(names)))
+                    or (doubtful and tag not in BLOCKS)
                     or "display:none" in (named.get("style") or "").replace(" ", "").lower())
-        if tag in REGIONS:
+        if tag in REGIONS or doubtful:
             self.parent[new := len(self.parent)] = region
             self.region_kind[new] = tag if tag in ("article", "main") else self.region_kind[region]
+            self.doubtful[new] = new if doubtful else self.doubtful[region]
             region = new
         self.stack.append((tag, region, left_out))
 
@@ -148,14 +158,29 @@ def _held(parser: _Lines, lines: list[tuple[str, int, int]], dense: np.ndarray)
     return held
 
 
+def _without_boilerplate(parser: _Lines, spread: float) -> list[tuple[str, int, int]]:
+    """Lines outside doubtful blocks. While these hold hardly any of the dense text, the
+    doubtful block that holds most is a wrapper of the article and is opened."""
+    dense = _dense(parser.lines, spread)
+    held = _held(parser, parser.lines, dense)
+    around = {r: parser.doubtful[parser.parent[r]] for r, own in parser.doubtful.items() if r and r == own}
+    opened = {0}
+    while True:
+        good = np.array([parser.doubtful[region] in opened for _, _, region in parser.lines])
+        closed = [r for r, outer in around.items() if outer in opened and r not in opened]
+        if not closed or (good.any() and dense[good].sum() >= WRAPPED * held[0]):
+            return [line for line, ok in zip(parser.lines, good) if ok]
+        opened.add(max(closed, key=held.get))
+
+
 def main_text(html: str, spread: float = 1.0) -> str:
     """Blocks of the main text, joined by blank lines; empty if the page has none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = parser.lines
-    if not lines:
+    if not parser.lines:
         return ""
+    lines = _without_boilerplate(parser, spread)
     held = _held(parser, lines, _dense(lines, spread))
     # The innermost region that still holds nearly all of it, with the whole article it lies in.
     best = max(r for r, size in held.items() if size >= 0.8 * held[0])

@@ -105,6 +105,15 @@ def test_main_text_beside_a_teaser_card():
     assert page_text.main_text(page).split("\n\n") == ["T", LONG, LONG, LONG]
 
 
+@pytest.mark.parametrize("begin, end", [
+    ("<body><div class='content-sidebar-wrap'>", "</div>"), ("<body><div class=has-sidebar>", "</div>"),
+    ("<body><form>", "</form>"), ("<head><title>t</title><body>", "")])
+def test_main_text_in_a_wrapper(begin, end):
+    page = (f"<html>{begin}<div><p>{LONG}</p><p>{LONG}</p></div>"
+            f"<div class=sidebar><p>Other pages</p></div>{end}</body></html>")
+    assert page_text.main_text(page).split("\n\n") == [LONG, LONG]
+
+
 def test_fingerprints_survive_an_insertion(spark):
     words = random.Random(3)
     text = " ".join("".join(words.choices("abcdefgh", k=6)) for _ in range(2000))
