@@ -89,17 +89,19 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 200,
 
 
 def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 200) -> LanguageModel:
-    """Fit on at most ``per_language`` texts of each language, drawn by a hash of the text.
+    """Fit on at most ``per_language`` different texts of each language, drawn by a hash of the text.
 
-    ``labelled`` has ``text`` and ``lang``. Rows without either teach nothing.
+    ``labelled`` has ``text`` and ``lang``. Rows without either teach nothing, and
+    copies of a text count once.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Only the lowest hashes can be drawn. Four times the wanted share leaves enough of
     # them, and the window of a common language stays small, however many texts it has.
-    counts = labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("_texts"))
+    different = known.select("lang", F.xxhash64("text").alias("_hash")).distinct()
+    counts = different.groupBy("lang").agg(F.count("*").alias("_texts"))
     share = (F.xxhash64("text") / F.lit(2.0 ** 63) + 1) / 2
     low = (known.select("lang", "text").join(F.broadcast(counts), "lang")  # one row per language
-           .where(share <= 4 * per_language / F.col("_texts")))
+           .where(share <= 4 * per_language / F.col("_texts")).select("text", "lang").distinct())
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     rows = (low.withColumn("_place", F.row_number().over(drawn))
             .where(F.col("_place") <= per_language)

@@ -83,6 +83,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {r.lang_pred for r in language_id.document_languages(odd).collect()} == {"und"}
 
 
+def test_training_draws_different_texts(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language_id, "fit_languages", lambda texts, languages, _: drawn.extend(zip(languages, texts)))
+    texts = [("en", f"text {chr(97 + i)}") for i in range(20)] + [("de", "ein Text")]
+    copies = spark.range(20_000).select(F.lit("en").alias("lang"), F.lit("text a").alias("text"))
+    language_id.train(spark.createDataFrame(texts, "lang string, text string").unionByName(copies))
+    assert sorted(drawn) == sorted(texts)
+
+
 def test_main_text_without_surroundings():
     page = ("<html><head><title>t</title></head><body><div class='top menu'><a>Home</a></div><div id=c>"
             "<h2>T &amp; U</h2><p>A long text that is\n the article of this page, with many words.</p><p>Of.</p>"
