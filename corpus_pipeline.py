@@ -15,10 +15,13 @@ from cinerank.session import output_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language, and fill in the language where it is missing."""
+    """Drop documents without any letter, and fill in the language where it is missing.
+
+    It stays undetermined (``und``) if no document has a language to learn from.
+    """
     model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
     found = docs.withColumn("_found", language_id.predict(F.col("text"), model))
-    return (found.where(F.col("_found.lang") != language_id.UNKNOWN)
+    return (found.where(F.col("_found.score") > 0)  # 0 only without letters
             .withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns))
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinerank.llm import components, minhash_forest, source_mix, vector_dedup
 
 
@@ -82,6 +83,13 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(vectors))] == counts.tolist()
 
 
+def test_documents_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "ein Text", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, "some text", "und"), (2, "ein Text", "und")]
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     sources = ["a"] * 300 + ["b"] * 60 + ["c"] * 20 + [None] * 20
