@@ -20,8 +20,6 @@ MOST_SHARDS = 10_000  # of one source; beyond that, shards grow
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 
-WORD_AND_BREAK = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
-
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for a null one."""
@@ -129,18 +127,8 @@ def document_mix(docs: DataFrame) -> DataFrame:
 def take_mix(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """The documents that a mix takes, each as often as it is taken.
 
-    Where a quota ends inside a document, the last of its rows ends there too.
+    Documents stay whole: one that begins inside a quota is taken to its end, so a
+    shard gives more than its quota by less than one document.
     """
-    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0)
-    rest = F.col("taken") - whole * F.col("size")
-    copies = F.when(whole > 0, F.array_repeat(F.lit(-1).cast("long"), whole.cast("int"))).otherwise(
-        F.array().cast("array<long>"))
-    parts = F.concat(copies, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD_AND_BREAK})")), 1,
-                               F.greatest(F.col("_words"), F.lit(1)).cast("int")), "")
-    taken = mixed.withColumn("_words", F.explode(parts)).withColumn(
-        "text", F.when(F.col("_words") < 0, F.col("text")).otherwise(cut))
-    if "n_chars" in columns:
-        taken = taken.withColumn("n_chars", F.when(F.col("_words") < 0, F.col("n_chars")).otherwise(
-            F.char_length("text").cast(mixed.schema["n_chars"].dataType)))
-    return taken.select(*columns)
+    copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*columns)

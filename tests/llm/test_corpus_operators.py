@@ -1,6 +1,7 @@
 """Operators over whole corpora against brute force, on small tables built here."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -103,4 +104,9 @@ def test_mix_meets_targets(spark):
     assert (per_source.target <= 3 * size + 1e-6).all()
     assert abs(per_source.target.sum() - size.sum()) < 1e-3
     taken = source_mix.take_mix(source_mix.mix_sources(source_mix.with_sizes(docs)), docs.columns)
-    assert source_mix.with_sizes(taken).agg(F.sum("size")).first()[0] == mixed.taken.sum()
+    texts = {i: text for i, text, _ in rows}
+    taken = taken.collect()
+    assert all(r.text == texts[r.doc_id] for r in taken)  # whole, also where a quota ends
+    some = mixed[mixed.taken > 0]
+    copies = dict(zip(some.doc_id, -(-some.taken // some["size"])))
+    assert Counter(r.doc_id for r in taken) == copies
