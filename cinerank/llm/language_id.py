@@ -24,6 +24,7 @@ UNKNOWN = "und"
 ORDERS = 4
 SLOTS = 1 << 16  # n-grams share slots by hash
 CHUNK = 1 << 20
+TOGETHER = 16  # texts scored by one matrix product; each takes a row as wide as all slots
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ _ASCII_BLANKS = {i: " " for i in range(128) if not chr(i).isalpha()}
 
 
 def _unit(presence: np.ndarray) -> np.ndarray:
-    return (presence / np.sqrt(presence.sum(axis=-1, keepdims=True))).astype(np.float32)
+    return presence.astype(np.float32) / np.sqrt(presence.sum(axis=-1, keepdims=True), dtype=np.float32)
 
 
 def fit_languages(texts: list[str], languages: list[str], landmarks: int = 200,
@@ -94,7 +95,7 @@ def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 200) ->
     ``labelled`` has ``text`` and ``lang``. Rows without either teach nothing, and
     copies of a text count once.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = labelled.where(F.col("lang").isNotNull() & has_letters(F.col("text")))
     # Only the lowest hashes can be drawn. Four times the wanted share leaves enough of
     # them, and the window of a common language stays small, however many texts it has.
     different = known.select("lang", F.xxhash64("text").alias("_hash")).distinct()
@@ -121,8 +122,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names, scores = [], []
-            for first in range(0, len(batch), 256):
-                texts = [t or "" for t in batch[first:first + 256].to_pylist()]
+            for first in range(0, len(batch), TOGETHER):
+                texts = [t or "" for t in batch[first:first + TOGETHER].to_pylist()]
                 lettered = np.array([any(map(str.isalpha, t)) for t in texts])
                 presence = np.stack([ngram_presence(t) for t in texts])
                 raw = _unit(presence) @ model.weights + model.bias
@@ -137,6 +138,11 @@ def predict(text: Column, model: LanguageModel) -> Column:
     return classify(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text can have a language at all; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of the ids, which training leaves out."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
