@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import (byte_bpe, language_id, minhash_forest, page_text, secret_scan, source_mix,
-                          token_counts, vector_dedup)
+from cinerank.llm import (byte_bpe, language_id, lexical_search, minhash_forest, page_text, secret_scan,
+                          sharding, source_mix, token_counts, vector_dedup, whitening)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,18 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.page_texts(_read(spark, tables_dir, "pages"))
+
+
+def balance_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard for every document, so that shards take near-equal bytes."""
+    return sharding.shard_table(_read(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's first whitened components."""
+    return whitening.whitened_embeddings(_read(spark, tables_dir, "embeddings"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
