@@ -20,9 +20,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     It stays undetermined (``und``) if no document has a language to learn from.
     """
     model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
-    found = docs.withColumn("_found", language_id.predict(F.col("text"), model))
-    return (found.where(F.col("_found.score") > 0)  # 0 only without letters
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns))
+    found = language_id.predict(F.col("text"), model)
+    # Rows are chosen without the prediction, so each text is predicted once.
+    return (docs.where(language_id.has_letters(F.col("text")))
+            .withColumn("lang", F.coalesce("lang", found["lang"])))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
