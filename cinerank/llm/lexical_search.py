@@ -28,8 +28,7 @@ from cinerank.session import output_dir
 BEST = 10
 SCALE = 1000
 FLAT, BY_LENGTH = 10, 90  # what a document's length norm consists of, in percent
-BLOCK_DOCS = 1 << 14
-BLOCK_BYTES = 1 << 25
+BLOCK_ENTRIES = 1 << 21
 PIECE = 1 << 20  # a long text is taken apart in pieces of so many bytes
 WAVE = 256  # ranges that are halved together
 ITEMS_TOGETHER = 1000
@@ -63,7 +62,8 @@ def _spread(numbers: np.ndarray) -> np.ndarray:
     spread = numbers.astype(np.uint64)
     for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
                         (2, 0x3333333333333333), (1, 0x5555555555555555)):
-        spread = (spread | (spread << np.uint64(shift))) & np.uint64(mask)
+        spread |= spread << np.uint64(shift)
+        spread &= np.uint64(mask)
     return spread
 
 
@@ -94,8 +94,9 @@ def height_of(n_rows: int, n_columns: int) -> int:
 
 def build_treap(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray, height: int) -> Treap:
     """The tree over entries (row, column, impact) of a grid with sides of 2^height."""
-    codes = (_spread(rows) << np.uint64(1)) | _spread(columns)
-    order = np.argsort(codes)
+    codes = _spread(rows) << np.uint64(1)
+    codes |= _spread(columns)
+    order = np.argsort(codes).astype(np.int32)
     codes, rows, columns, impacts = codes[order], rows[order], columns[order], impacts[order]
     peaks, masks, single_rows, single_columns = [], [], [], []
     for level in range(height + 1):
@@ -183,21 +184,21 @@ def corpus_lengths(docs: DataFrame) -> tuple[int, int]:
         F.count(F.when(F.col("n") > 0, True)), F.coalesce(F.sum("n"), F.lit(0))).first())
 
 
-def _block(doc_ids: list[int], texts: list[np.ndarray], documents: int, terms: int) -> pa.RecordBatch:
-    """Index one block of documents, given each one's term hashes."""
-    columns, codes, counts, norms = [], [], [], []
+def _entries(text: str | None, documents: int, terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of a text and the impact of each."""
+    hashes = term_hashes(text)
+    own, times = np.unique(hashes, return_counts=True)
+    norm = FLAT + BY_LENGTH * len(hashes) * documents // max(terms, 1)
+    return own, (1_000_000_000 * times // (1000 * times + 8 * norm)).astype(np.int32)
+
+
+def _block(doc_ids: list[int], entries: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Index one block of documents, given the entries of each."""
     order = sorted(range(len(doc_ids)), key=doc_ids.__getitem__)
-    for column, i in enumerate(order):
-        own, times = np.unique(texts[i], return_counts=True)
-        norm = FLAT + BY_LENGTH * len(texts[i]) * documents // terms
-        codes.append(own)
-        counts.append(times)
-        columns.append(np.full(len(own), column, np.int32))
-        norms.append(np.full(len(own), 8 * norm, np.int64))
-    vocabulary, rows, holders = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-    counts = np.concatenate(counts).astype(np.int64)
-    impacts = 1_000_000_000 * counts // (1000 * counts + np.concatenate(norms))
-    tree = build_treap(rows.astype(np.int32), np.concatenate(columns), impacts.astype(np.int32),
+    columns = np.repeat(np.arange(len(order), dtype=np.int32), [len(entries[i][0]) for i in order])
+    vocabulary, rows, holders = np.unique(np.concatenate([entries[i][0] for i in order]), return_inverse=True,
+                                          return_counts=True)
+    tree = build_treap(rows.astype(np.int32), columns, np.concatenate([entries[i][1] for i in order]),
                        height_of(len(vocabulary), len(order)))
     values = [pa.array([[doc_ids[i] for i in order]], pa.list_(pa.int64())),
               pa.array([vocabulary], pa.list_(pa.int64())), pa.array([holders.astype(np.int32)], pa.list_(pa.int32())),
@@ -213,24 +214,31 @@ def build_index(docs: DataFrame, path: str) -> str:
     documents, terms = corpus_lengths(docs)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, texts, size = [], [], 0
+        doc_ids, entries, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = term_hashes(text.as_py())
-                if len(hashes):
+                own = _entries(text.as_py(), documents, terms)
+                if len(own[0]):
                     doc_ids.append(doc_id)
-                    texts.append(hashes)
-                    size += 8 * len(hashes)
-                if len(doc_ids) == BLOCK_DOCS or size > BLOCK_BYTES:
-                    yield _block(doc_ids, texts, documents, terms)
-                    doc_ids, texts, size = [], [], 0
+                    entries.append(own)
+                    size += len(own[0])
+                if size >= BLOCK_ENTRIES:
+                    yield _block(doc_ids, entries)
+                    doc_ids, entries, size = [], [], 0
         if doc_ids:
-            yield _block(doc_ids, texts, documents, terms)
+            yield _block(doc_ids, entries)
 
     docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(index, INDEX).write.parquet(path)
     return path
 
 
+def _places(terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``terms`` a sorted vocabulary has, and where."""
+    at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+    own = np.flatnonzero(vocabulary[at] == terms)
+    return own, at[own]
+
+
 def term_weight(documents: int, holders: int) -> int:
     return math.floor(1000 * math.log((2 * documents + 2) / (2 * holders + 1)))
 
@@ -241,9 +249,8 @@ def _holders(index: DataFrame, wanted: np.ndarray) -> dict[int, int]:
         total = np.zeros(len(wanted), np.int64)
         for batch in batches:
             for terms, holders in zip(*batch.columns):
-                terms, holders = terms.values.to_numpy(), holders.values.to_numpy()
-                _, ours, theirs = np.intersect1d(wanted, terms, assume_unique=True, return_indices=True)
-                total[ours] += holders[theirs]
+                ours, theirs = _places(wanted, terms.values.to_numpy())
+                total[ours] += holders.values.to_numpy()[theirs]
         yield pa.RecordBatch.from_arrays([pa.array(wanted[total > 0]), pa.array(total[total > 0])], ["term", "n"])
 
     counted = index.select("terms", "holders").mapInArrow(count, "term long, n long")
@@ -268,7 +275,7 @@ def _search(index: DataFrame, documents: int, items: list, best: int) -> DataFra
                     range(3, 7), (np.int32, np.uint8, np.int32, np.int32)))
                 tree = Treap(height_of(len(vocabulary), len(doc_ids)), peaks, masks, rows, columns)
                 for i, (_, terms, weights) in enumerate(queries):
-                    _, own, at = np.intersect1d(terms, vocabulary, assume_unique=True, return_indices=True)
+                    own, at = _places(terms, vocabulary)
                     if len(own):
                         floor = -found[i][-1][0] if len(found[i]) == best else 1
                         more = best_documents(tree, at, weights[own], best, floor)

@@ -21,7 +21,7 @@ from cinerank._shipping import ship_with_tasks
 
 COMPONENTS = 8
 PASSES = 3
-SUMMED_BY = 64  # tasks that add up the matrices of all others
+SUMMED_BY = 16  # tasks that add up the matrices of all others
 NO_SPREAD = 1e-10  # components with less of the largest one's spread are noise of rounding
 
 
