@@ -8,13 +8,17 @@ deduplicated again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.ratings import valid_row_filter
+from cinerank.functions.hashing import BUCKETS, key_bucket
+from cinerank.functions.ratings import HALF_STARS, valid_row_filter
 from cinerank.operators import als
 from cinerank.operators import recommend as rec
+from cinerank.operators.published import load_published, publish_model
 from cinerank.operators.scoring import FactorModel, rmse_summary
 from cinerank.operators.splits import split_three_way, split_two_way
 from cinerank.session import cut_lineage, output_dir
@@ -23,6 +27,9 @@ from cinerank.sources.tables import load_current_ratings, read_table
 
 RANKS = (4, 8, 12)
 
+# Session setting naming the published model that rank tuning chose last.
+TUNED_MODEL_CONF = "cinerank.tuned.model"
+
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings, checkpointed for repeated use."""
@@ -123,8 +130,16 @@ def tune_ranks(ratings: DataFrame, ranks=RANKS, seed: int = 0,
 
 
 def tune_rank_small_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """rank, validation_rmse, n_scored, is_best, test_rmse (best row only)."""
-    metrics, _, best_rank, test_row = tune_ranks(_current(spark, tables_dir))
+    """rank, validation_rmse, n_scored, is_best, test_rmse (best row only).
+
+    The chosen model is published to a fresh folder, which the session setting
+    ``cinerank.tuned.model`` names afterwards.
+    """
+    metrics, best_model, best_rank, test_row = tune_ranks(_current(spark, tables_dir))
+    if best_model is not None:
+        rmse = next(m["rmse"] for m in metrics if m["rank"] == best_rank)
+        path = publish_model(best_model, als.AlsParams(rank=best_rank), output_dir(spark, "tuned_model"), rmse)
+        spark.conf.set(TUNED_MODEL_CONF, path)
     rows = [(int(m["rank"]), m["rmse"], int(m["n_scored"]), m["rank"] == best_rank,
              test_row["rmse"] if (test_row is not None and m["rank"] == best_rank) else None)
             for m in metrics]
@@ -147,8 +162,14 @@ def holdout_rmse(ratings: DataFrame, rank: int, seed: int = 0,
             "rmse": summary["rmse"]}
 
 
-def evaluate_full_set(spark: SparkSession, tables_dir: str, rank: int = 4) -> DataFrame:
-    """Train at ``rank`` on 70% of current ratings and report RMSE on the other 30%."""
+def evaluate_full_set(spark: SparkSession, tables_dir: str, rank: int | None = None) -> DataFrame:
+    """Train at ``rank`` on 70% of current ratings and report RMSE on the other 30%.
+
+    Without ``rank``, that of the model tuned last in this session holds, else 4.
+    """
+    if rank is None:
+        tuned = spark.conf.get(TUNED_MODEL_CONF, None)
+        rank = load_published(spark, tuned).params.rank if tuned else RANKS[0]
     r = holdout_rmse(_current(spark, tables_dir), rank)
     return spark.createDataFrame(
         [(r["rank"], r["n_train"], r["n_test"], r["n_scored"], r["n_dropped"], r["rmse"])],
@@ -174,6 +195,69 @@ def tune_small_train_full(spark: SparkSession, tables_dir: str, user_modulus: in
         "test_rmse double")
 
 
+def train_publish_and_score(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Choose the rank by validation, publish a model of all ratings, and score every request with it.
+
+    The model goes to the new folder ``model_path`` (a fresh one by default) with its rank,
+    settings and validation RMSE. Scores come from the published copy and are written as a
+    table. Requests for a user or movie without current ratings get no row.
+    """
+    current = _current(spark, tables_dir)
+    metrics, _, best_rank, _ = tune_ranks(current)
+    params = als.AlsParams(rank=best_rank or RANKS[0])
+    model, _ = als.fit(current, params, validate=False)
+    path = publish_model(model, params, model_path or output_dir(spark, "published_model"),
+                         next((m["rmse"] for m in metrics if m["rank"] == best_rank), None))
+    published = load_published(spark, path)
+    scores = published.factors.score(read_table(spark, tables_dir, "score_requests").select(
+        "request_id", "user_id", "movie_id"))
+    return materialize(spark, scores.select("request_id", "user_id", "movie_id",
+                                            F.lit(published.params.rank).cast("int").alias("rank"), "prediction"),
+                       "published_scores")
+
+
+def with_fold(ratings: DataFrame, folds: int = 5, seed: int = 0) -> DataFrame:
+    """Add ``fold``, 1 to ``folds``, decided by the pair and the seed alone."""
+    bucket = key_bucket(seed, F.col("user_id"), F.col("movie_id"))
+    return ratings.withColumn("fold", (F.floor(bucket * folds / BUCKETS) + 1).cast("int"))
+
+
+def predict_unseen(folded: DataFrame, folds: int, params: als.AlsParams) -> DataFrame:
+    """Every rating of ``folded`` with ``prediction``, from a model fitted on the other folds.
+
+    The prediction is null where the others lack the user or the movie. Fits run side by
+    side from the same ratings.
+    """
+    def one(fold: int) -> DataFrame:
+        rest, own = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        if rest.isEmpty():
+            return own.withColumn("prediction", F.lit(None).cast("double"))
+        return als.fit(rest, params, validate=False)[0].score(own, how="left")
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(one, range(1, folds + 1)))
+    predicted = parts[0]
+    for part in parts[1:]:
+        predicted = predicted.unionByName(part)
+    return predicted
+
+
+def cross_validate_model(spark: SparkSession, tables_dir: str, rank: int = 4, folds: int = 5, seed: int = 0
+                         ) -> DataFrame:
+    """fold, n_train, n_test, n_scored, rmse: each current rating predicted by a model that hasn't seen it."""
+    folded = cut_lineage(with_fold(_current(spark, tables_dir).select("user_id", "movie_id", "rating"), folds, seed))
+    predicted = materialize(spark, predict_unseen(folded, folds, als.AlsParams(rank=rank)), "unseen_predictions")
+    found = predicted.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("prediction").alias("n_scored"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"))
+    total = folded.count()
+    every = spark.range(1, folds + 1).select(F.col("id").cast("int").alias("fold"))
+    n_test = F.coalesce("n_test", F.lit(0))
+    return every.join(found, "fold", "left").select(
+        "fold", (F.lit(total) - n_test).alias("n_train"), n_test.alias("n_test"),
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "rmse")
+
+
 # ---------------------------------------------------------------- lists from trained models
 
 def recommend_all_users_learned(spark: SparkSession, tables_dir: str, k: int = 15,
@@ -253,6 +337,49 @@ def recommend_new_user(spark: SparkSession, tables_dir: str, user_id: int | None
     return lists.select("min_ratings", "position", "movie_id", "title", "prediction", "n_ratings")
 
 
+# How the default newcomer rates the ten most rated movies.
+DEFAULT_RATINGS = (4, 4.5, 4, 5, 4, 4, 5, 4, 3.5, 4)
+
+
+def check_supplied_ratings(raw: DataFrame, user_id: int, ratings: list[tuple[int, float]]) -> None:
+    """Refuse an id that the log already holds, and ratings that are no half stars or repeat a movie."""
+    bad = [r for _, r in ratings if r not in HALF_STARS]
+    if bad:
+        raise ValueError(f"ratings must be half stars from 0.5 to 5.0, not {bad}")
+    if not ratings or len({movie for movie, _ in ratings}) < len(ratings):
+        raise ValueError("rate at least one movie, and each only once")
+    if not raw.where(F.col("user_id") == user_id).isEmpty():
+        raise ValueError(f"user_id {user_id} is already in use")
+
+
+def recommend_supplied_ratings(spark: SparkSession, tables_dir: str, user_id: int | None = None,
+                               ratings: list[tuple[int, float]] | None = None, k: int = 15,
+                               thresholds: tuple[int, ...] = (25, 100), rank: int = 4,
+                               model_path: str | None = None) -> DataFrame:
+    """Retrain with the (movie_id, rating) list of a new person and list their best unrated movies.
+
+    By default the person has the first free id below all others and rates the ten most rated
+    catalogue movies. The retrained model is published to the new folder ``model_path``, from
+    which single ratings can be predicted later.
+    """
+    raw, movies = read_table(spark, tables_dir, "movie_ratings"), read_table(spark, tables_dir, "movies")
+    current = _current(spark, tables_dir)
+    if user_id is None:
+        user_id = min(raw.agg(F.min("user_id")).first()[0] or 0, 0) - 1
+    if ratings is None:
+        most = rec.eligible_movies(current, movies, 1, ()).orderBy(F.desc("n_ratings"), "movie_id")
+        ratings = [(r.movie_id, float(x)) for r, x in zip(most.take(len(DEFAULT_RATINGS)), DEFAULT_RATINGS)]
+    check_supplied_ratings(raw, user_id, ratings)
+    supplied = spark.createDataFrame([(user_id, m, float(r)) for m, r in ratings],
+                                     "user_id long, movie_id long, rating double")
+    params = als.AlsParams(rank=rank)
+    model, _ = als.fit(current.select("user_id", "movie_id", "rating").unionByName(supplied), params)
+    path = publish_model(model, params, model_path or output_dir(spark, "supplied_model"))
+    lists = rec.recommend_for_user(load_published(spark, path).factors, user_id,
+                                   rec.eligible_movies(current, movies, min(thresholds)), supplied, k, list(thresholds))
+    return lists.select("min_ratings", "position", "movie_id", "title", "prediction", "n_ratings")
+
+
 def onboard_profiles_and_recommend(spark: SparkSession, tables_dir: str, k: int = 15,
                                    thresholds: tuple[int, ...] = (25, 100),
                                    rank: int = 4) -> DataFrame:

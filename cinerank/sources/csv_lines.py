@@ -42,6 +42,16 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
+def csv_record(*fields: Column) -> Column:
+    """The fields as one CSV record. A null is an empty field, and quotes surround text that needs them."""
+    def written(field: Column) -> Column:
+        text = field.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(",", *map(written, fields))
+
+
 def parse_integer(text: Column) -> Column:
     """A base-10 integer with an optional sign, or null (also on overflow)."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
@@ -112,3 +122,43 @@ def read_landing_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.input_file_name().alias("path"), F.col("value"))
     lines = files.select("path", F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"))
     return lines.select("path", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one file as ``line``. Any number of tasks share a large file, so lines have no numbers."""
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
+
+
+def read_movie_records(spark: SparkSession, path: str) -> DataFrame:
+    """movie_id, title, record, reason from a catalogue file whose quoted titles may span lines.
+
+    ``record`` is the text of a record that was rejected. Titles come back as written,
+    outer spaces and line breaks included.
+    """
+    names = MOVIES_HEADER.split(",")
+    rows = spark.read.csv(path, schema=", ".join(f"{n} string" for n in [*names, "_bad"]), multiLine=True,
+                          lineSep="\n", quote='"', escape='"', columnNameOfCorruptRecord="_bad",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    first = F.regexp_replace(F.coalesce(names[0], F.lit("")), "^\ufeff", "")
+    header = (first == names[0]) & F.coalesce(F.col(names[1]) == names[1], F.lit(False))
+    movie_id = parse_integer(first)
+    reason = F.when(F.col("_bad").isNotNull(), "field_count").when(movie_id.isNull(), "bad_number")
+    record = F.when(reason.isNotNull(), F.coalesce("_bad", csv_record(*map(F.col, names))))
+    return rows.where(~header).select(
+        F.when(reason.isNull(), movie_id).alias("movie_id"),
+        F.when(reason.isNull(), F.coalesce(names[1], F.lit(""))).alias("title"),
+        F.when(reason.isNull(), F.col(names[2])).alias("genres"), record.alias("record"), reason.alias("reason"))
+
+
+def write_ordered_csv(table: DataFrame, path: str, columns: dict[str, str], order_by: list[str]) -> str:
+    """Write a CSV file as a new folder of parts, which in order of name make up the file.
+
+    ``columns`` maps the names in the header to columns of ``table``. The header stands
+    once, at the top of the first part. Rows are sorted over all parts by range, so no
+    single task writes them all.
+    """
+    rows = table.select(F.lit(1).alias("_rank"), *order_by, csv_record(*map(F.col, columns.values())).alias("_line"))
+    header = table.sparkSession.createDataFrame([(0, ",".join(columns))], "_rank int, _line string")
+    (rows.unionByName(header, allowMissingColumns=True).orderBy("_rank", *order_by).select("_line")
+     .write.text(path, lineSep="\n"))
+    return path
