@@ -2,11 +2,12 @@
 
 Parser events give one line per block of a page: its text, how many tags it
 holds and where it stands. Lines in menus, footers and the like are no
-candidates. Text-to-tag ratios of the others are smoothed with a Gaussian and two
-clusters of them are told apart by a threshold. Forms and blocks named like
-boilerplate are left out unless the page has hardly any text above the threshold
-elsewhere. The region that holds most of what is left is the article, and all its
-lines are kept, short ones too.
+candidates. Text-to-tag ratios of the others are smoothed with a Gaussian, and a
+threshold tells two clusters of them apart where they lie clearly apart. Forms and
+blocks named like boilerplate are left out, unless the page has no prose elsewhere and
+so one of them must be a wrapper of the article. The region that holds most of what is
+left is the article, with the sections beside it that are alike. All its lines are
+kept, short ones too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cinerank._shipping import ship_with_tasks
 
-UNSEEN = frozenset("script style noscript template head title svg math iframe object".split())
+UNSEEN = frozenset("script style noscript template head title svg annotation iframe object".split())
 ASIDE = frozenset("nav footer aside button select textarea menu dialog".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
@@ -33,10 +34,15 @@ REGIONS = frozenset("article main body section div td".split())
 CLOSED_BY_BLOCKS = frozenset(("p",))
 BOILERPLATE = re.compile(
     r"(^|[-_\s])(ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|"
-    r"comments?|disqus|replies|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|"
+    r"comment\w*|disqus|repl(y|ies)|responses?|respond|discussion|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|"
     r"related|recommend\w*|newsletter|subscribe|signup|login|widget|pager|pagination|toolbar|"
     r"copyright|legal|skip)([-_\s]|$)", re.I)
-WRAPPED = 0.2  # share of the dense text below which the article must lie in a doubtful block
+# Names of an article's own parts, which hold words like header.
+OWN_PART = re.compile(r"(^|\s)(entry|post|article|story)[-_]+(header|head|title|heading|body|content|text)(\s|$)", re.I)
+COMMENTS = re.compile(r"(^|[-_\s])(comment\w*|disqus|repl(y|ies)|responses?|respond|discussion)([-_\s]|$)", re.I)
+PROSE = 8  # words from which a line counts as prose
+LEAST_PROSE = 20  # words of prose below which the article must lie in a doubtful block
+APART = 2.0  # how many times the higher cluster's mean must exceed the lower one's
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 
@@ -50,6 +56,10 @@ class _Lines(HTMLParser):
         self.region_kind = {0: "body"}
         self.parent = {0: 0}
         self.doubtful = {0: 0}  # the innermost form or block with a boilerplate name around a region
+        self.comments: set[int] = set()  # doubtful blocks named like reader comments
+        self.headed: set[int] = set()  # regions with a main headline, an article or a main element
+        self.marked = False  # the page has an article or a main element
+        self.top = {0}  # regions of the whole page
         self.parts: list[str] = []
         self.tags = 0
 
@@ -84,18 +94,24 @@ class _Lines(HTMLParser):
         region, left_out = self._where()
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
-        in_article = "article" in (self.region_kind[region], tag)
-        doubtful = tag not in ("body", "html", "article", "main") and (
+        own_part = bool(OWN_PART.search(names)) or (tag == "header" and self.region_kind[region] == "article")
+        doubtful = tag in BLOCKS and tag not in ("body", "html", "article", "main") and not own_part and (
             tag == "form" or (named.get("role") or "").lower() == "form" or bool(BOILERPLATE.search(names)))
+        if tag in ("h1", "article", "main") and not left_out:
+            self.headed.add(region)
+            self.marked |= tag != "h1"
         left_out = (left_out or tag in UNSEEN or tag in ASIDE or "hidden" in named
-                    or (tag == "header" and not in_article)
+                    or (tag == "header" and not own_part)
                     or (named.get("role") or "").lower() in ROLES
-                    or (doubtful and tag not in BLOCKS)
                     or "display:none" in (named.get("style") or "").replace(" ", "").lower())
         if tag in REGIONS or doubtful:
             self.parent[new := len(self.parent)] = region
             self.region_kind[new] = tag if tag in ("article", "main") else self.region_kind[region]
             self.doubtful[new] = new if doubtful else self.doubtful[region]
+            if doubtful and COMMENTS.search(names):
+                self.comments.add(new)
+            if tag == "body":
+                self.top.add(new)
             region = new
         self.stack.append((tag, region, left_out))
 
@@ -124,7 +140,10 @@ class _Lines(HTMLParser):
 
 
 def _threshold(values: np.ndarray) -> float:
-    """The value between two clusters of ratios, from two means moved until they rest."""
+    """The value between two clusters of ratios, from two means moved until they rest.
+
+    It is the lowest of all where the clusters don't lie clearly apart.
+    """
     low, high = values.min(), values.max()
     for _ in range(50):
         middle = (low + high) / 2
@@ -135,7 +154,7 @@ def _threshold(values: np.ndarray) -> float:
         if moved == (low, high):
             break
         low, high = moved
-    return (low + high) / 2
+    return (low + high) / 2 if high > APART * low else values.min()
 
 
 def _dense(lines: list[tuple[str, int, int]], spread: float) -> np.ndarray:
@@ -158,17 +177,31 @@ def _held(parser: _Lines, lines: list[tuple[str, int, int]], dense: np.ndarray)
     return held
 
 
-def _without_boilerplate(parser: _Lines, spread: float) -> list[tuple[str, int, int]]:
-    """Lines outside doubtful blocks. While these hold hardly any of the dense text, the
-    doubtful block that holds most is a wrapper of the article and is opened."""
-    dense = _dense(parser.lines, spread)
-    held = _held(parser, parser.lines, dense)
-    around = {r: parser.doubtful[parser.parent[r]] for r, own in parser.doubtful.items() if r and r == own}
+def _prose(lines: list[tuple[str, int, int]]) -> np.ndarray:
+    """Which lines are long enough for prose."""
+    return np.array([len(text.split()) >= PROSE for text, _, _ in lines])
+
+
+def _without_boilerplate(parser: _Lines) -> list[tuple[str, int, int]]:
+    """Lines outside doubtful blocks. While these hold hardly any prose, the doubtful block with
+    most text is opened, if the page's headline or article lies in it. A page without an article
+    element, and without any prose outside, may also have its text in another block, but
+    never in reader comments."""
+    sizes = np.array([len(text) for text, _, _ in parser.lines])
+    words = np.array([len(text.split()) for text, _, _ in parser.lines]) * _prose(parser.lines)
+    held = _held(parser, parser.lines, sizes)
+    headed = set(parser.headed)
+    for region in sorted(parser.parent, reverse=True):
+        if region in headed:
+            headed.add(parser.parent[region])
+    around = {r: parser.doubtful[parser.parent[r]] for r, own in parser.doubtful.items() if r and r == own and held[r]}
     opened = {0}
     while True:
         good = np.array([parser.doubtful[region] in opened for _, _, region in parser.lines])
-        closed = [r for r, outer in around.items() if outer in opened and r not in opened]
-        if not closed or (good.any() and dense[good].sum() >= WRAPPED * held[0]):
+        prose = words[good].sum()
+        closed = [r for r, outer in around.items() if outer in opened and r not in opened and (
+            r in headed or not (parser.marked or prose or r in parser.comments))]
+        if not closed or prose >= LEAST_PROSE:
             return [line for line, ok in zip(parser.lines, good) if ok]
         opened.add(max(closed, key=held.get))
 
@@ -178,15 +211,23 @@ def main_text(html: str, spread: float = 1.0) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    if not parser.lines:
+    lines = _without_boilerplate(parser) if parser.lines else []
+    if not lines:
         return ""
-    lines = _without_boilerplate(parser, spread)
-    held = _held(parser, lines, _dense(lines, spread))
-    # The innermost region that still holds nearly all of it, with the whole article it lies in.
+    sizes = np.array([len(text) for text, _, _ in lines])
+    held, whole = _held(parser, lines, _dense(lines, spread)), _held(parser, lines, sizes)
+    prose = _held(parser, lines, sizes * _prose(lines))
+    # The innermost region that still holds nearly all dense text, with the article it lies in
+    # and with the sections beside it in the same block, if they are mostly prose.
     best = max(r for r, size in held.items() if size >= 0.8 * held[0])
-    while parser.region_kind[best] != "body" and (
-            parser.region_kind[parser.parent[best]] == parser.region_kind[best]):
-        best = parser.parent[best]
+    while best not in parser.top:
+        outer = parser.parent[best]
+        if parser.region_kind[best] != "body":
+            if parser.region_kind[outer] != parser.region_kind[best]:
+                break
+        elif outer in parser.top or 2 * (prose[outer] - prose[best]) < whole[outer] - whole[best]:
+            break
+        best = outer
 
     def inside(region: int) -> bool:
         while region > best:
