@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank._shipping import ship_with_tasks
-from cinerank.llm.components import connected_components, local_components
+from cinerank.llm.components import local_components
+from cinerank.operators.components import connected_components
 from cinerank.session import cut_lineage
 
 LEAST_COSINE = 0.95

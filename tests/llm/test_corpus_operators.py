@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinerank.llm import components, minhash_forest, source_mix, vector_dedup
+from cinerank.llm import minhash_forest, source_mix, vector_dedup
 
 
 def smallest_reachable(ids, links):
@@ -21,12 +21,6 @@ def smallest_reachable(ids, links):
             return label
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
-    got = {r.id: r.component_id for r in components.connected_components(links).collect()}
-    assert got == {**{i: 0 for i in range(1, 41)}, 101: 100}
-
-
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(4)
     words = ["".join(draw.choices("abcdef", k=5)) for _ in range(3000)]
