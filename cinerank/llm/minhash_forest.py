@@ -1,16 +1,19 @@
-"""Near-duplicate documents by MinHash groups and full comparison.
-
-Every distinct set of five-word shingles gets a MinHash signature. Documents that
-agree in two of its values, at any of several places, meet and compare whole
-signatures. Those connected by like signatures form a neighbourhood, and inside it
-the full sets are compared. Tasks return only links that connect what they hold, so
-rows grow with the documents of a dense region and not with its pairs, and no
-document has a limit on whom it is compared with.
+"""Near-duplicate documents by an LSH forest of MinHash signatures and full comparison.
+
+Every distinct set of five-word shingles gets a MinHash signature. The signatures are
+sorted in several orders, each by other values first. In every order, documents with the
+longest common prefixes are neighbours: two common values are enough in most regions, and
+crowded regions go on by further values until they are small. Neighbours compare whole
+signatures. Those connected by like signatures form a neighbourhood, and inside it the
+full sets are compared. Tasks return only links that connect what they hold, so rows grow
+with the documents of a dense region and not with its pairs, and no document has a limit
+on whom it is compared with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,15 @@ from cinerank.session import cut_lineage
 WORDS = 5
 LEAST_PERCENT = 75
 HASHES = 128
-PLACES = 16  # pairs of signature values by which documents meet
+ORDERS = 16  # ways in which signatures are sorted; each begins with other values
+# Values by which one order sorts at most. Two sets that share 75 % have so long a common
+# prefix in at least one of the orders in 99.8 % of cases, and one of two values in nearly all.
+DEEPEST = 4
+CROWDED = 4096  # rows of a region from which it is told apart by a further value
 LIKELY = 0.6  # estimated similarity from which full sets are compared
 TOGETHER = 256  # rows of a group that one task compares without dividing it
-MOST_BROADCAST = 100_000  # divided groups
 
-SIGNED = "struct<n:bigint,digest:binary,sketch:binary,meets:array<bigint>>"
+SIGNED = "struct<n:bigint,digest:binary,sketch:binary,prefixes:array<bigint>>"
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) | np.uint64(1)
 
 
@@ -59,20 +65,20 @@ def signature(own: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Size and digest of a text's set, one byte of each signature value, and the groups it meets others in."""
+    """Size and digest of a text's set, one byte of each signature value, and its first two values in each order."""
     for batch in batches:
-        sizes, digests, sketches, meets = [], [], [], []
+        sizes, digests, sketches, prefixes = [], [], [], []
         for text in batch:
             own = shingles(text.as_py() or "")
             least = signature(own)
             sizes.append(len(own))
             digests.append(xxhash.xxh3_128_digest(own.tobytes()))
             sketches.append((least & 255).astype(np.uint8).tobytes())
-            two = (least[:PLACES] << np.uint64(32)) | least[PLACES:2 * PLACES]
-            meets.append((two * _MULTIPLIERS[:PLACES]).view(np.int64))
+            two = (least[:ORDERS] << np.uint64(32)) | least[ORDERS:2 * ORDERS]
+            prefixes.append((two * _MULTIPLIERS[:ORDERS]).view(np.int64))
         yield pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
-             pa.array(meets, pa.list_(pa.int64()))], ["n", "digest", "sketch", "meets"])
+             pa.array(prefixes, pa.list_(pa.int64()))], ["n", "digest", "sketch", "prefixes"])
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -182,10 +188,8 @@ def in_cells(rows: DataFrame, groups: DataFrame) -> DataFrame:
     and each two blocks are a cell. Blocks grow with the root of the group's size, and
     so does the number of cells that a row goes to.
     """
-    large = cut_lineage(groups.groupBy("group").agg(F.count("*").alias("_rows")).where(F.col("_rows") > TOGETHER)
-                        .select("group", F.ceil(2 * F.sqrt(F.col("_rows") / TOGETHER)).alias("_blocks")))
-    if large.count() <= MOST_BROADCAST:
-        large = F.broadcast(large)
+    large = (groups.groupBy("group").agg(F.count("*").alias("_rows")).where(F.col("_rows") > TOGETHER)
+             .select("group", F.ceil(2 * F.sqrt(F.col("_rows") / TOGETHER)).alias("_blocks")))
     own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
     others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), own)
     cells = F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
@@ -194,6 +198,26 @@ def in_cells(rows: DataFrame, groups: DataFrame) -> DataFrame:
             .repartition("cell").sortWithinPartitions("cell"))
 
 
+def regions(sorted_by: DataFrame) -> DataFrame:
+    """Rows of ``id``, ``sketch`` and ``group``, the region of one order that a signature lies in.
+
+    ``sorted_by`` has a row per signature and ``order``, and its group is the prefix of two
+    values. Rows of a crowded region are told apart by the next value of their order, again
+    and again. What is still crowded after the last value is compared in blocks, not cut.
+    """
+    settled = []
+    for depth in range(2, DEEPEST):
+        crowded = cut_lineage(sorted_by.groupBy("group").agg(F.count("*").alias("_rows"))
+                              .where(F.col("_rows") > CROWDED).select("group"))
+        if crowded.isEmpty():
+            break
+        settled.append(sorted_by.join(crowded, "group", "left_anti"))
+        further = F.substring("sketch", F.col("order") + depth * ORDERS + 1, F.lit(1))
+        sorted_by = cut_lineage(sorted_by.join(crowded, "group", "left_semi")
+                                .withColumn("group", F.xxhash64("group", further)))
+    return reduce(DataFrame.unionByName, [*settled, sorted_by]).drop("order")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (smallest doc_id reachable by links,
     itself included) and ``kept`` (it is that smallest one).
@@ -205,9 +229,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = cut_lineage(docs.select("doc_id", F.arrow_udf(_signatures, SIGNED)("text").alias("s")).select("doc_id", "s.*"))
     # Signatures follow from the set, so any row of a class has the right one.
     classes = cut_lineage(signed.where("n > 0 and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("meets").alias("meets")))
-    met = classes.select("id", "sketch", F.explode("meets").alias("group"))
-    likely = in_cells(met, met.select("group")).mapInArrow(_like_signatures, "a bigint, b bigint")
+        F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("prefixes").alias("prefixes")))
+    near_by = regions(classes.select("id", "sketch", F.posexplode("prefixes").alias("order", "group")))
+    likely = in_cells(near_by, near_by.select("group")).mapInArrow(_like_signatures, "a bigint, b bigint")
     near = connected_components(likely)
 
     hoods = near.select("id", F.col("component_id").alias("group"))

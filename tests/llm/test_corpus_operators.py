@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,8 +49,10 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_forest.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_pairs_inside_a_crowd_that_is_almost_alike(spark):
+@pytest.mark.parametrize("crowded", [minhash_forest.CROWDED, 200])
+def test_pairs_inside_a_crowd_that_is_almost_alike(spark, monkeypatch, crowded):
     # Made-up texts on one template: any two share 73 % of their shingles, partners 78 %.
+    monkeypatch.setattr(minhash_forest, "CROWDED", crowded)  # the lower, the deeper regions are told apart
     template = " ".join(f"t{i}" for i in range(170))
     rows = []
     for i in range(3000):
