@@ -56,23 +56,47 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
-def encode(text: Column, ranks_file: str | None = None) -> Column:
+class Decoder:
+    """The bytes of all tokens in one array, so that lists of ids are decoded by array operations."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for value, rank in ranks.items():
+            tokens[rank] = value
+        self.flat = np.frombuffer(b"".join(tokens), np.uint8)
+        self.widths = np.array([len(token) for token in tokens])
+        self.first = np.cumsum(self.widths) - self.widths
+
+    def texts(self, lists: pa.Array) -> Iterator[bytes]:
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ids, done = lists.flatten().to_numpy(), 0
+        for size in sizes.tolist():
+            own = ids[done:done + size]
+            done += size
+            ends = np.cumsum(self.widths[own])
+            at = np.repeat(self.first[own] - ends + self.widths[own], self.widths[own])
+            yield self.flat[at + np.arange(len(at))].tobytes()
+
+
+def encode(text: Column, ranks_file: str | None = None, check: bool = False) -> Column:
     """``struct<ids: array<int>, ends: array<int>>`` of a text column.
 
     ``ends`` holds the byte offset in the UTF-8 text after each id. A null text
     counts as an empty one, and an empty text has no ids. Strings that look like
-    special tokens are ordinary text.
+    special tokens are ordinary text. With ``check``, a field ``exact`` tells whether the
+    ids decode to the same bytes, without another Python process for the decoding.
     """
     path = ranks_file or tokenizer_file(RANKS_FILE)
     runs = class_runs()
 
-    @F.arrow_udf("struct<ids:array<int>,ends:array<int>>")
+    @F.arrow_udf("struct<ids:array<int>,ends:array<int>" + (",exact:boolean>" if check else ">"))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter, ranks = Splitter(runs), read_ranks(path)
         widths = np.zeros(max(ranks.values()) + 1, np.int64)
         widths[list(ranks.values())] = [len(token) for token in ranks]
         merger = PairMerger.from_ranks(ranks)
         known = PieceIds(ranks, merger)
+        decoder = Decoder(ranks) if check else None
         for batch in batches:
             for texts in in_portions(t.as_py() or "" for t in batch):
                 if len(known) > PIECES_KEPT:
@@ -90,8 +114,11 @@ def encode(text: Column, ranks_file: str | None = None) -> Column:
                 per_text = np.diff(text_ends)
                 ends = np.concatenate(([0], np.cumsum(widths[ids])))
                 ends = ends[1:] - np.repeat(ends[text_ends[:-1]], per_text)
-                yield pa.StructArray.from_arrays([_lists(ids, per_text), _lists(ends, per_text)],
-                                                 ["ids", "ends"])
+                found = {"ids": _lists(ids, per_text), "ends": _lists(ends, per_text)}
+                if check:
+                    found["exact"] = pa.array([a == b.encode() for a, b in zip(decoder.texts(found["ids"]), texts)],
+                                              pa.bool_())
+                yield pa.StructArray.from_arrays(list(found.values()), list(found))
 
     return encode_texts(text)
 
@@ -102,24 +129,9 @@ def decode(ids: Column, ranks_file: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = read_ranks(path)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for value, rank in ranks.items():
-            tokens[rank] = value
-        flat = np.frombuffer(b"".join(tokens), np.uint8)
-        widths = np.array([len(token) for token in tokens])
-        first = np.cumsum(widths) - widths
+        decoder = Decoder(read_ranks(path))
         for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
-            ids, done = batch.flatten().to_numpy(), 0
-            texts = []
-            for size in sizes.tolist():
-                own = ids[done:done + size]
-                done += size
-                ends = np.cumsum(widths[own])
-                at = np.repeat(first[own] - ends + widths[own], widths[own])
-                texts.append(flat[at + np.arange(len(at))].tobytes())
-            yield pa.array(texts, pa.binary())
+            yield pa.array(decoder.texts(batch), pa.binary())
 
     return decode_ids(ids)
 

@@ -28,7 +28,7 @@ from cinerank.session import output_dir
 BEST = 10
 SCALE = 1000
 FLAT, BY_LENGTH = 10, 90  # what a document's length norm consists of, in percent
-BLOCK_ENTRIES = 1 << 21
+BLOCK_ENTRIES = 1 << 20  # a block of so many takes about 20 MB
 PIECE = 1 << 20  # a long text is taken apart in pieces of so many bytes
 WAVE = 256  # ranges that are halved together
 ITEMS_TOGETHER = 1000
@@ -37,7 +37,7 @@ INDEX = ("doc_ids array<bigint>, terms array<bigint>, holders array<int>, peaks
          "rows binary, columns binary")
 # Letters, digits and all signs beyond ASCII make up terms. Only A-Z change to lower case.
 _SIGNS = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
-_CHILDREN = np.array([bin(mask).count("1") for mask in range(16)], np.int64)
+_CHILDREN = np.array([bin(mask).count("1") for mask in range(16)], np.int32)
 
 
 def _pieces(text: str | None) -> Iterator[list[bytes]]:
@@ -84,8 +84,8 @@ class Treap:
 
     def __post_init__(self):
         children = _CHILDREN[self.masks]
-        self.first = 1 + np.cumsum(children) - children
-        self.entry = np.cumsum(self.masks == 0) - 1
+        self.first = (1 + np.cumsum(children) - children).astype(np.int32)
+        self.entry = np.cumsum(self.masks == 0, dtype=np.int32) - 1
 
 
 def height_of(n_rows: int, n_columns: int) -> int:
@@ -130,8 +130,9 @@ def best_documents(tree: Treap, rows: np.ndarray, weights: np.ndarray, best: int
     ``floor`` are left out.
     """
     found: list[tuple[int, int]] = []  # (-score, column), sorted
-    levels, begins = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    cells = np.zeros((1, len(rows)), np.int64)
+    rows = rows.astype(np.int32)
+    levels, begins = np.zeros(1, np.int32), np.zeros(1, np.int32)
+    cells = np.zeros((1, len(rows)), np.int32)
     bounds = np.full(1, np.iinfo(np.int64).max)
     while len(bounds):
         if len(bounds) > WAVE:
@@ -140,14 +141,14 @@ def best_documents(tree: Treap, rows: np.ndarray, weights: np.ndarray, best: int
         level, begin, cell = levels[:WAVE, None], begins[:WAVE], cells[:WAVE]
         shift = tree.height - 1 - level
         row_bit, valid = (rows >> shift) & 1, cell >= 0
-        masks = np.where(valid, tree.masks[cell], 0)
+        masks = np.where(valid, tree.masks[cell], np.uint8(0)).astype(np.int32)
         single = valid & (masks == 0)
         column = tree.columns[tree.entry[cell]]
         halves = []
         for half in (0, 1):
             quarter = 2 * row_bit + half
             below = tree.first[cell] + _CHILDREN[masks & ((1 << quarter) - 1)]
-            child = np.where((masks >> quarter) & 1 == 1, below, -1)
+            child = np.where((masks >> quarter) & 1 == 1, below, np.int32(-1))
             # A single entry counts as long as it lies in the term's row and this half.
             child = np.where(single & ((column >> shift) & 1 == half), cell, child)
             entry = tree.entry[child]

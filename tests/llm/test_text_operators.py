@@ -143,3 +143,8 @@ def test_conversations_read_back(spark):
     assert got[1].turns_sha256 == hashlib.sha256(plain.encode()).hexdigest()
     assert got[1].loss_sha256 == hashlib.sha256(hostile.encode()).hexdigest()
     assert (got[1].n_turns, got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (2, len(hostile), 2, 0)
+
+
+def test_encoding_checks_that_it_decodes(texts):
+    checked = texts.select(byte_bpe.encode(F.col("text"), check=True).alias("e")).select("e.*")
+    assert checked.where("exact").count() == texts.count()
