@@ -49,10 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, where each ends, and whether they decode to the same text."""
-    encoded = byte_bpe.encode_documents(docs)
-    same = byte_bpe.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"),
-                          "ids", "ends", same.alias("decodes_exactly"))
+    encoded = docs.withColumn("_encoded", byte_bpe.encode(F.col("text"), check=True))
+    return encoded.select("doc_id", "lang", "source", F.size("_encoded.ids").cast("long").alias("n_tokens"),
+                          "_encoded.ids", "_encoded.ends", F.col("_encoded.exact").alias("decodes_exactly"))
 
 
 STAGES = [
