@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from cinerank.session import output_dir
 BEST = 10
 SCALE = 1000
 FLAT, BY_LENGTH = 10, 90  # what a document's length norm consists of, in percent
-BLOCK_ENTRIES = 1 << 20  # a block of so many takes about 20 MB
+BLOCK_ENTRIES = 1 << 20  # a block of so many takes about 20 MB once it is unpacked
 PIECE = 1 << 20  # a long text is taken apart in pieces of so many bytes
 WAVE = 256  # ranges that are halved together
 ITEMS_TOGETHER = 1000
@@ -203,7 +204,8 @@ def _block(doc_ids: list[int], entries: list[tuple[np.ndarray, np.ndarray]]) ->
                        height_of(len(vocabulary), len(order)))
     values = [pa.array([[doc_ids[i] for i in order]], pa.list_(pa.int64())),
               pa.array([vocabulary], pa.list_(pa.int64())), pa.array([holders.astype(np.int32)], pa.list_(pa.int32())),
-              *(pa.array([x.tobytes()], pa.binary()) for x in (tree.peaks, tree.masks, tree.rows, tree.columns))]
+              *(pa.array([zstandard.compress(x.tobytes())], pa.binary())
+                for x in (tree.peaks, tree.masks, tree.rows, tree.columns))]
     return pa.RecordBatch.from_arrays(values, [part.split()[0] for part in INDEX.split(", ")])
 
 
@@ -272,8 +274,9 @@ def _search(index: DataFrame, documents: int, items: list, best: int) -> DataFra
         for batch in batches:
             for row in range(len(batch)):
                 doc_ids, vocabulary = (batch.column(i)[row].values.to_numpy() for i in (0, 1))
-                peaks, masks, rows, columns = (np.frombuffer(batch.column(i)[row].as_buffer(), t) for i, t in zip(
-                    range(3, 7), (np.int32, np.uint8, np.int32, np.int32)))
+                peaks, masks, rows, columns = (
+                    np.frombuffer(zstandard.decompress(batch.column(i)[row].as_buffer()), t)
+                    for i, t in zip(range(3, 7), (np.int32, np.uint8, np.int32, np.int32)))
                 tree = Treap(height_of(len(vocabulary), len(doc_ids)), peaks, masks, rows, columns)
                 for i, (_, terms, weights) in enumerate(queries):
                     own, at = _places(terms, vocabulary)
