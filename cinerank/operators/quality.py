@@ -76,7 +76,7 @@ def links_check(movies: DataFrame, links: DataFrame) -> DataFrame:
               .join(sharing, "imdb_id", "left"))
     issue = (F.when(~F.col("_has_link"), F.lit("no_link"))
              .when(F.col("_movies") > 1, F.lit("shared_imdb"))
-             .when(~F.col("imdb_id").rlike(r"^[0-9]{7,8}$"), F.lit("bad_imdb"))
+             .when(~F.col("imdb_id").rlike(r"\A[0-9]{7,8}\z"), F.lit("bad_imdb"))
              .when(F.col("tmdb_id").isNull(), F.lit("no_tmdb")))
     return joined.select("movie_id", "imdb_id", "tmdb_id", issue.alias("issue"))
 
@@ -92,7 +92,7 @@ def side_table_counts(tags: DataFrame, links: DataFrame, scores: DataFrame,
     c = F.col
     tag_bad = (c("user_id").isNull() | c("movie_id").isNull() | c("tag").isNull()
                | (F.trim(c("tag")) == ""))
-    link_bad = c("movie_id").isNull() | F.coalesce(~c("imdb_id").rlike(r"^[0-9]+$"), F.lit(True))
+    link_bad = c("movie_id").isNull() | F.coalesce(~c("imdb_id").rlike(r"\A[0-9]+\z"), F.lit(True))
     score_bad = (c("movie_id").isNull() | c("tag_id").isNull() | c("relevance").isNull()
                  | (c("relevance") < 0) | (c("relevance") > 1))
     gtag_bad = c("tag_id").isNull() | c("tag").isNull()

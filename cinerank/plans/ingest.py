@@ -13,6 +13,7 @@ from cinerank.functions.ratings import valid_row_filter
 from cinerank.plans.sql import CURRENT_RATINGS_CTE, HALF_STAR_LIST
 from cinerank.session import cut_lineage, output_dir
 from cinerank.sources import archives, csv_lines
+from cinerank.sources.merged_tables import MergedTable
 from cinerank.sources.sinks import write_table
 from cinerank.sources.tables import load_current_ratings, read_table
 
@@ -68,33 +69,35 @@ def ingest_zipped_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(accepted)
 
 
+def correct_catalogue(movies: DataFrame, corrections: DataFrame) -> DataFrame:
+    """movie_id, title, genres, changed: ``movies`` with the latest correction of each movie applied.
+
+    The correction with the greatest path, then line number, is the latest. ``changed`` stays
+    true once a correction has altered or added the movie.
+    """
+    latest = (corrections.groupBy("movie_id")
+              .agg(F.max(F.struct("path", "line_no", "title", "genres_field")).alias("c"))
+              .select("movie_id", F.col("c.title").alias("new_title"), F.col("c.genres_field").alias("new_genres")))
+    corrected = F.col("new_title").isNotNull()
+    differs = corrected & ~(F.col("title").eqNullSafe(F.col("new_title")) & F.col("genres").eqNullSafe(F.col("new_genres")))
+    return movies.join(latest, "movie_id", "full_outer").select(
+        "movie_id", F.when(corrected, F.col("new_title")).otherwise(F.col("title")).alias("title"),
+        F.when(corrected, F.col("new_genres")).otherwise(F.col("genres")).alias("genres"),
+        (F.coalesce("changed", F.lit(False)) | differs).alias("changed"))
+
+
 def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge catalogue corrections from landing movies CSV lines into the catalogue.
+    """Merge catalogue corrections from landing movies CSV lines into a catalogue table, in place.
 
-    The latest correction per movie (greatest path, then line number) wins;
-    the merged catalogue is written as a new table version, rejected lines
-    to a quarantine table.
+    Rejected lines go to a quarantine table.
     """
     parsed = csv_lines.parse_movies(_lines(spark, tables_dir, "/movies.csv")).transform(cut_lineage)
     write_table(parsed.where(F.col("reason").isNotNull()).select(*MOVIE_COLS),
                 output_dir(spark, "catalogue_quarantine"))
-    corrections = (parsed.where(F.col("reason").isNull())
-                   .groupBy("movie_id")
-                   .agg(F.max(F.struct("path", "line_no", "title", "genres_field")).alias("c"))
-                   .select("movie_id", F.col("c.title").alias("new_title"),
-                           F.col("c.genres_field").alias("new_genres")))
-    movies = read_table(spark, tables_dir, "movies")
-    merged = movies.join(corrections, "movie_id", "full_outer")
-    corrected = F.col("new_title").isNotNull()
-    changed = corrected & ~(F.col("title").eqNullSafe(F.col("new_title"))
-                            & F.col("genres").eqNullSafe(F.col("new_genres")))
-    table = merged.select("movie_id",
-                          F.when(corrected, F.col("new_title")).otherwise(F.col("title")).alias("title"),
-                          F.when(corrected, F.col("new_genres")).otherwise(F.col("genres"))
-                          .alias("genres"),
-                          changed.alias("changed"))
-    path = write_table(table, output_dir(spark, "catalogue"))
-    return spark.read.parquet(path)
+    movies = read_table(spark, tables_dir, "movies").withColumn("changed", F.lit(False))
+    catalogue = MergedTable(spark, "catalogue", movies, ["movie_id"])
+    catalogue.merge(parsed.where(F.col("reason").isNull()), correct_catalogue)
+    return catalogue.read()
 
 
 def merge_profile_ratings(current: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -122,13 +125,10 @@ def merge_profile_ratings(current: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def upsert_profile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current-ratings table, merge profile ratings into it, return the new version."""
-    current = load_current_ratings(spark, tables_dir)
-    table_path = write_table(current, output_dir(spark, "current_ratings"))
-    merged = merge_profile_ratings(spark.read.parquet(table_path),
-                                   read_table(spark, tables_dir, "new_profiles"))
-    new_version = write_table(merged, output_dir(spark, "current_ratings"))
-    return spark.read.parquet(new_version)
+    """Write the current ratings as a table, and merge the profile ratings into it in place."""
+    table = MergedTable(spark, "current_ratings", load_current_ratings(spark, tables_dir), ["user_id", "movie_id"])
+    table.merge(read_table(spark, tables_dir, "new_profiles"), merge_profile_ratings)
+    return table.read()
 
 
 UPSERT_PROFILE_RATINGS_SQL = f"""
