@@ -3,9 +3,9 @@
     python -m cinerank JOB TABLES_DIR OUTPUT_DIR [--model MODEL_DIR] [--set name=value ...]
 
 JOB is the name of a function in ``cinerank.plans.reports``, ``models``,
-``ingest``, ``datasets``, ``neighbours``, ``history``, ``genome``, ``approx`` or ``scoring``. Jobs in ``scoring`` need
-``--model``, a folder written by an ALS model save. ``--set`` passes keyword
-parameters such as ``min_ratings=100`` or ``user_id=42``.
+``ingest``, ``datasets``, ``neighbours``, ``history``, ``genome``, ``approx`` or
+``scoring``. Jobs in ``scoring`` need ``--model``, a folder written by an ALS model
+save. ``--set`` passes keyword parameters such as ``min_ratings=100`` or ``user_id=42``.
 """
 
 from __future__ import annotations
