@@ -8,6 +8,7 @@ it came from. Decoding turns ids into bytes again.
 
 from __future__ import annotations
 
+import hashlib
 from array import array
 from collections.abc import Iterator
 from itertools import filterfalse
@@ -78,25 +79,25 @@ class Decoder:
             yield self.flat[at + np.arange(len(at))].tobytes()
 
 
-def encode(text: Column, ranks_file: str | None = None, check: bool = False) -> Column:
+def encode(text: Column, ranks_file: str | None = None, decoded: bool = False) -> Column:
     """``struct<ids: array<int>, ends: array<int>>`` of a text column.
 
     ``ends`` holds the byte offset in the UTF-8 text after each id. A null text
     counts as an empty one, and an empty text has no ids. Strings that look like
-    special tokens are ordinary text. With ``check``, a field ``exact`` tells whether the
-    ids decode to the same bytes, without another Python process for the decoding.
+    special tokens are ordinary text. With ``decoded``, the ids are decoded again in the same
+    process, and a field ``decoded_sha256`` holds the digest of these bytes.
     """
     path = ranks_file or tokenizer_file(RANKS_FILE)
     runs = class_runs()
 
-    @F.arrow_udf("struct<ids:array<int>,ends:array<int>" + (",exact:boolean>" if check else ">"))
+    @F.arrow_udf("struct<ids:array<int>,ends:array<int>" + (",decoded_sha256:string>" if decoded else ">"))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter, ranks = Splitter(runs), read_ranks(path)
         widths = np.zeros(max(ranks.values()) + 1, np.int64)
         widths[list(ranks.values())] = [len(token) for token in ranks]
         merger = PairMerger.from_ranks(ranks)
         known = PieceIds(ranks, merger)
-        decoder = Decoder(ranks) if check else None
+        decoder = Decoder(ranks) if decoded else None
         for batch in batches:
             for texts in in_portions(t.as_py() or "" for t in batch):
                 if len(known) > PIECES_KEPT:
@@ -115,9 +116,9 @@ def encode(text: Column, ranks_file: str | None = None, check: bool = False) ->
                 ends = np.concatenate(([0], np.cumsum(widths[ids])))
                 ends = ends[1:] - np.repeat(ends[text_ends[:-1]], per_text)
                 found = {"ids": _lists(ids, per_text), "ends": _lists(ends, per_text)}
-                if check:
-                    found["exact"] = pa.array([a == b.encode() for a, b in zip(decoder.texts(found["ids"]), texts)],
-                                              pa.bool_())
+                if decoded:
+                    found["decoded_sha256"] = pa.array(
+                        [hashlib.sha256(own).hexdigest() for own in decoder.texts(found["ids"])], pa.string())
                 yield pa.StructArray.from_arrays(list(found.values()), list(found))
 
     return encode_texts(text)
@@ -150,11 +151,11 @@ def round_trip_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFr
     ``ids_sha256`` is over the decimal ids joined by commas. The decoded digest
     equals that of the UTF-8 text whenever the round trip is exact.
     """
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks_file)
+    encoded = docs.select("doc_id", encode(F.col("text"), ranks_file, decoded=True).alias("e"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks_file), 256).alias("decoded_sha256"))
+        "doc_id", F.size("e.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.col("e.decoded_sha256").alias("decoded_sha256"))
 
 
 ship_with_tasks(__name__)

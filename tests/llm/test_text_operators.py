@@ -145,6 +145,6 @@ def test_conversations_read_back(spark):
     assert (got[1].n_turns, got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (2, len(hostile), 2, 0)
 
 
-def test_encoding_checks_that_it_decodes(texts):
-    checked = texts.select(byte_bpe.encode(F.col("text"), check=True).alias("e")).select("e.*")
-    assert checked.where("exact").count() == texts.count()
+def test_stored_ids_decode_to_the_text(texts):
+    decoded = byte_bpe.encode_documents(texts).select("text", byte_bpe.decode(F.col("ids")).alias("bytes")).collect()
+    assert all(bytes(r.bytes) == (r.text or "").encode() for r in decoded)
