@@ -49,9 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, where each ends, and whether they decode to the same text."""
-    encoded = docs.withColumn("_encoded", byte_bpe.encode(F.col("text"), check=True))
+    encoded = docs.withColumn("_encoded", byte_bpe.encode(F.col("text"), decoded=True))
+    same = F.col("_encoded.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return encoded.select("doc_id", "lang", "source", F.size("_encoded.ids").cast("long").alias("n_tokens"),
-                          "_encoded.ids", "_encoded.ends", F.col("_encoded.exact").alias("decodes_exactly"))
+                          "_encoded.ids", "_encoded.ends", same.alias("decodes_exactly"))
 
 
 STAGES = [
