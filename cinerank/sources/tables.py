@@ -29,6 +29,8 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("submitted_at", TS)),
     "score_requests": _schema(("request_id", L), ("user_id", L), ("movie_id", L),
                               ("requested_at", TS)),
+    "typed_ratings": _schema(("entry_id", L), ("user_id", L), ("title", S), ("rating", D),
+                             ("entered_at", TS)),
     "csv_lines": _schema(("path", S), ("line_no", L), ("line", S)),
     "export_archives": _schema(("path", S), ("modification_time", TS), ("length", L),
                                ("content", T.BinaryType())),

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["movies", "movie_links", "movie_ratings", "movie_tags", "genome_tags", "genome_scores",
-          "new_profiles", "score_requests", "csv_lines", "export_archives", "embeddings"]
+          "new_profiles", "score_requests", "csv_lines", "export_archives", "embeddings",
+          "typed_ratings"]
 
 
 def data_dir() -> str:
