@@ -3,8 +3,8 @@
     python -m cinerank JOB TABLES_DIR OUTPUT_DIR [--model MODEL_DIR] [--set name=value ...]
 
 JOB is the name of a function in ``cinerank.plans.reports``, ``models``,
-``ingest``, ``datasets``, ``neighbours``, ``history``, ``genome``, ``approx`` or
-``scoring``. Jobs in ``scoring`` need ``--model``, a folder written by an ALS model
+``ingest``, ``datasets``, ``neighbours``, ``history``, ``typed``, ``explanations``,
+``genome``, ``approx`` or ``scoring``. Jobs in ``scoring`` need ``--model``, a folder written by an ALS model
 save. ``--set`` passes keyword parameters such as ``min_ratings=100`` or ``user_id=42``.
 """
 
@@ -15,7 +15,8 @@ import importlib
 
 from cinerank.session import build_session
 
-MODULES = ["reports", "models", "ingest", "datasets", "neighbours", "history", "genome", "approx", "scoring"]
+MODULES = ["reports", "models", "ingest", "datasets", "neighbours", "history", "typed", "explanations",
+           "genome", "approx", "scoring"]
 
 
 def _value(text: str):
