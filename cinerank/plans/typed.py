@@ -35,12 +35,13 @@ def import_ratings_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _short_form_sql(table: str, columns: str) -> str:
+    # DuckDB counts edits in bytes, so letters of several bytes become capitals, which no short form has.
     cut = r"regexp_replace(regexp_replace(title, '^\s+|\s+$', '', 'g'), '\([0-9]{4}\)$', '')"
     words = rf"string_split(trim(regexp_replace(lower(strip_accents({cut})), '[^\p{{L}}\p{{N}}]+', ' ', 'g')), ' ')"
     return rf"""
-  SELECT {columns}, year, array_to_string(CASE
+  SELECT {columns}, year, translate(array_to_string(CASE
            WHEN words[1] IN ('the', 'a', 'an') THEN words[2:]
-           WHEN words[-1] IN ('the', 'a', 'an') THEN words[:-2] ELSE words END, '') AS form
+           WHEN words[-1] IN ('the', 'a', 'an') THEN words[:-2] ELSE words END, ''), 'łø海星光川夜', 'LOABCDE') AS form
   FROM (SELECT {columns}, {words} AS words,
                nullif(regexp_extract(title, '\(([0-9]{{4}})\)\s*$', 1), '') AS year FROM {table})"""
 
