@@ -180,3 +180,27 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     scored = str(tmp_path / "top")
     main(["recommend_top_n", sf001, scored, "--model", model_dir, "--set", "user_id=9423"])
     assert 0 < spark.read.parquet(scored).count() <= 15
+
+
+def test_a_fit_leaves_no_shuffle_files(spark):
+    import time
+
+    from cinerank.operators import als
+    from cinerank.session import release_unused
+
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size())}
+
+    ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(40) for m in range(u % 3, 30, 3)],
+                                    "user_id long, movie_id long, rating double")
+    before = files()
+    model = als.fit_vectors(ratings, als.AlsParams(rank=2))
+    for _ in range(20):
+        left = {name for name in files() - before if name.startswith("shuffle")}
+        if not left:
+            break
+        release_unused(spark)
+        time.sleep(0.5)
+    assert not left
+    assert model.user_factors.count() == 40 and model.item_factors.count() == 30
