@@ -109,6 +109,21 @@ def test_pairs_of_a_very_active_user_are_counted_in_many_tasks(spark):
     assert got == want
 
 
+def test_neighbours_of_a_much_liked_movie_are_shared_out(spark, monkeypatch):
+    draw = random.Random(4)
+    likes = spark.createDataFrame([(u, m, 5.0) for u in range(60) for m in {0, *draw.sample(range(1, 30), 6)}],
+                                  "user_id long, movie_id long, rating double")
+
+    def similar(**of):
+        return sorted(map(tuple, liked_together.liked_similarity(likes, 1, **of).collect()))
+
+    whole = similar()
+    monkeypatch.setattr(liked_together, "FANS", 10)
+    assert similar() == whole
+    known = spark.createDataFrame([(m,) for m in range(0, 30, 3)] * 2, "movie_id long")
+    assert similar(known=known) == [row for row in whole if row[0] % 3 and row[1] % 3 == 0]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_release_matches_sql(spark, scale):
     assert_same(datasets.publish_dataset_release(spark, sf(scale)), sf(scale), datasets.PUBLISH_DATASET_RELEASE_SQL)
