@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.ratings import valid_row_filter
 
 PAIR = ["user_id", "movie_id"]
+TASK_ROWS = 2_000_000  # that one task reduces to current ratings
 
 
 def valid_ratings(raw: DataFrame) -> DataFrame:
@@ -22,11 +23,17 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
 
 
 def latest_per_pair(rows: DataFrame, with_versions: bool = False) -> DataFrame:
-    """Keep one row per pair: greatest ts, then logged_at, then rating."""
+    """Keep one row per pair: greatest ts, then logged_at, then rating.
+
+    Few rows repeat a pair, so they are dealt out as they are. Aggregating them before that
+    would sort all that a task reads and save next to nothing. The number of tasks follows
+    the number of rows, which bounds their memory.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // TASK_ROWS)
     aggs = [F.max(F.struct("ts", "logged_at", "rating")).alias("_best")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))
-    out = rows.groupBy(*PAIR).agg(*aggs)
+    out = rows.repartition(tasks, *PAIR).groupBy(*PAIR).agg(*aggs)
     cols = [*PAIR, "_best.rating", "_best.ts", "_best.logged_at"]
     if with_versions:
         cols.append("n_versions")
