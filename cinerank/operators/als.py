@@ -10,6 +10,7 @@ iterations before, so a fit's disk doesn't grow with their number.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ from cinerank.operators.scoring import FactorModel, rmse_summary
 from cinerank.session import checkpoint_dir, cut_lineage, release_unused
 
 
+BLOCK_RATINGS = 4_000_000  # in one block, on average
+
+
 @dataclass
 class AlsParams:
     """ALS settings.
@@ -28,7 +32,9 @@ class AlsParams:
     Block counts decide how the rating matrix is split across tasks; they
     must stay fixed between runs for the factors to be reproducible. Where
     they are not given, the session setting ``cinerank.als.blocks`` holds for
-    both (10 if unset); on a cluster, set it to about the number of cores.
+    both. Without it the number of ratings decides, so that a block doesn't
+    grow with them: 10 blocks, and more above 40 million ratings. All ratings of one
+    movie or user still share a block.
     """
 
     rank: int = 4
@@ -42,6 +48,10 @@ class AlsParams:
     checkpoint_interval: int = 2
 
 
+def block_count(n_ratings: int) -> int:
+    return max(10, math.ceil(n_ratings / BLOCK_RATINGS))
+
+
 def check_ratings(ratings: DataFrame) -> None:
     """Refuse input with a null id or rating: ALS would fail or silently skew."""
     bad = ratings.where(F.col("user_id").isNull() | F.col("movie_id").isNull()
@@ -57,7 +67,7 @@ def fit(ratings: DataFrame, params: AlsParams | None = None, validate: bool = Tr
     if validate:
         check_ratings(ratings)
     checkpoint_dir(ratings.sparkSession)
-    blocks = int(ratings.sparkSession.conf.get("cinerank.als.blocks", "10"))
+    blocks = int(ratings.sparkSession.conf.get("cinerank.als.blocks", None) or block_count(ratings.count()))
     als = ALS(rank=p.rank, maxIter=p.max_iter, regParam=p.reg_param, seed=p.seed,
               implicitPrefs=p.implicit, alpha=p.alpha, numUserBlocks=p.user_blocks or blocks,
               numItemBlocks=p.item_blocks or blocks, userCol="user_id", itemCol="movie_id",

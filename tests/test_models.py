@@ -204,3 +204,8 @@ def test_a_fit_leaves_no_shuffle_files(spark):
         time.sleep(0.5)
     assert not left
     assert model.user_factors.count() == 40 and model.item_factors.count() == 30
+
+
+def test_blocks_do_not_grow_with_the_ratings():
+    assert als.block_count(700_000) == 10
+    assert 400_000_000 / als.block_count(400_000_000) <= als.BLOCK_RATINGS
