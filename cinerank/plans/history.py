@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als
 from cinerank.operators.current import current_ratings
-from cinerank.operators.history import rating_changes, with_totals_before
+from cinerank.operators.history import rating_changes, with_movie_totals_before, with_user_totals_before
 from cinerank.plans.sql import CURRENT_RATINGS_CTE, HALF_STAR_LIST
 from cinerank.session import cut_lineage
 from cinerank.sources.sinks import materialize
@@ -19,8 +19,8 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Training rows built this way hold nothing that was unknown at the time of the rating.
     """
-    changes = cut_lineage(rating_changes(read_table(spark, tables_dir, "movie_ratings")))
-    rows = with_totals_before(with_totals_before(changes, "user_id", "user"), "movie_id", "movie")
+    changes = rating_changes(read_table(spark, tables_dir, "movie_ratings"))
+    rows = with_movie_totals_before(cut_lineage(with_user_totals_before(changes)))
     return materialize(spark, rows.where("is_current").select(
         "user_id", "movie_id", "rating", "ts", "user_n", "user_avg", "movie_n", "movie_avg"), "point_in_time_features")
 

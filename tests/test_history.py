@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators.current import current_ratings
+from cinerank.operators.history import rating_changes, with_user_totals_before
 from cinerank.plans import history
 from cinerank.sources.tables import read_table
 from tests.conftest import sf
@@ -15,6 +16,12 @@ def test_features_match_sql(spark, scale):
     assert_same(history.point_in_time_features(spark, sf(scale)), sf(scale), history.POINT_IN_TIME_FEATURES_SQL)
 
 
+def test_users_totals_deal_rows_out_once(spark, sf001, capsys):
+    changes = rating_changes(read_table(spark, sf001, "movie_ratings"))
+    with_user_totals_before(changes).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_ageing_covers_every_test_rating(spark, sf001):
     raw = read_table(spark, sf001, "movie_ratings")
     cutoff = int(raw.approxQuantile("ts", [0.7], 0.01)[0])
