@@ -96,6 +96,19 @@ def test_approx_neighbours_recall(spark):
     assert found.join(exact, ["movie_id", "neighbour_id"]).count() >= 0.85 * exact.count()
 
 
+def test_profiles_are_sent_per_block_not_per_pair(spark):
+    from cinerank.functions.vectors import dot
+    from cinerank.operators import similarity
+    profiles = spark.range(30).select(F.col("id").alias("movie_id"), F.transform(
+        F.sequence(F.lit(1), F.lit(5)), lambda i: F.rand(3) / i).alias("features")).checkpoint()
+    pairs = profiles.select("movie_id").join(profiles.select(F.col("movie_id").alias("neighbour_id")), F.expr(
+        "movie_id != neighbour_id and (movie_id + neighbour_id) % 3 = 0"))
+    got = similarity.pair_similarities(pairs, profiles, 4)
+    want = (pairs.join(profiles, "movie_id").join(profiles.toDF("neighbour_id", "other"), "neighbour_id")
+            .select("movie_id", "neighbour_id", F.least(dot(F.col("features"), F.col("other")), F.lit(1.0))))
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() > 200
+
+
 def test_approx_lists_obey_laws(spark, sf001):
     lists = approx.approx_recommend_all_users(spark, sf001).toPandas()
     raw = read_table(spark, sf001, "movie_ratings").select("user_id", "movie_id").toPandas()
