@@ -33,7 +33,8 @@ def load_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
     rated = materialize(spark, ratings.where("reason is null").select("user_id", "movie_id", "rating", "ts"),
                         "dataset_ratings")
     catalogue = materialize(spark, movies.where("reason is null").select("movie_id", "title", "genres"), "dataset_movies")
-    titles = catalogue.groupBy("movie_id").agg(F.min("title").alias("title"))
+    # Read from a table, titles are shuffled for the join alone, and Spark then splits a movie with very many ratings.
+    titles = materialize(spark, catalogue.groupBy("movie_id").agg(F.min("title").alias("title")), "dataset_titles")
     return rated.join(titles, "movie_id", "left").select("user_id", "movie_id", "rating", "ts", "title")
 
 

@@ -45,6 +45,17 @@ def test_folder_is_loaded_with_exact_titles(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_ratings_of_one_movie_can_be_split_where_titles_are_joined(spark, tmp_path, capsys):
+    """Spark splits a join's large partitions only where each side is shuffled for the join itself."""
+    folder = str(tmp_path)
+    write_csv(spark, folder, "movies.csv", "movieId,title,genres", spark.createDataFrame(
+        [(1, "A (2001)", "Drama")], "movie_id long, title string, genres string"))
+    write_csv(spark, folder, "ratings.csv", "userId,movieId,rating,timestamp", spark.range(9).selectExpr(
+        "id", "1 AS movie_id", "4.5D AS rating", "7 AS ts"))
+    datasets.load_dataset_files(spark, folder).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_large_file_is_read_by_several_tasks(spark, tmp_path):
     rows = spark.range(20_000).selectExpr("id", "1 AS movie_id", "4.5D AS rating", "7 AS ts")
     write_csv(spark, str(tmp_path), "ratings.csv", "userId,movieId,rating,timestamp", rows)
