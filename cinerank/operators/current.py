@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.ratings import valid_row_filter
 
 PAIR = ["user_id", "movie_id"]
-TASK_ROWS = 2_000_000  # that one task reduces to current ratings
+TASK_ROWS = 500_000  # that one task reduces to current ratings
 
 
 def valid_ratings(raw: DataFrame) -> DataFrame:
