@@ -13,6 +13,6 @@ def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
 
 
 def test_a_task_gets_few_rows(spark):
-    rows = spark.range(20_000_000).selectExpr("id AS user_id", "1 AS movie_id", "4.5D AS rating", "id AS ts",
+    rows = spark.range(20_000_000).selectExpr("id AS user_id", "id % 5 AS movie_id", "4.5D AS rating", "id AS ts",
                                               "timestamp_seconds(id) AS logged_at")
     assert current.latest_per_pair(rows).rdd.getNumPartitions() >= 40
