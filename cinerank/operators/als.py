@@ -1,4 +1,4 @@
-"""Alternating Least Squares fits on ``pyspark.ml``.
+"""Alternating Least Squares fits on ``pyspark.ml``, and for many ratings on ``als_sweeps``, with the same vectors.
 
 The seed and both block counts are always pinned: ALS factors depend on the
 block layout, so pinning them makes a rerun on the same data reproduce the
@@ -18,11 +18,13 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.als_sweeps import fit_sweeps
 from cinerank.operators.scoring import FactorModel, rmse_summary
 from cinerank.session import checkpoint_dir, cut_lineage, release_unused
 
 
 BLOCK_RATINGS = 4_000_000  # in one block, on average
+SHARED_FROM = 5_000_000  # ratings; from here on those of a popular movie are shared out over tasks
 
 
 @dataclass
@@ -34,7 +36,7 @@ class AlsParams:
     they are not given, the session setting ``cinerank.als.blocks`` holds for
     both. Without it the number of ratings decides, so that a block doesn't
     grow with them: 10 blocks, and more above 40 million ratings. All ratings of one
-    movie or user still share a block.
+    user share a block, and in implicit fits those of a movie too.
     """
 
     rank: int = 4
@@ -67,16 +69,35 @@ def fit(ratings: DataFrame, params: AlsParams | None = None, validate: bool = Tr
     if validate:
         check_ratings(ratings)
     checkpoint_dir(ratings.sparkSession)
-    blocks = int(ratings.sparkSession.conf.get("cinerank.als.blocks", None) or block_count(ratings.count()))
+    n_ratings = ratings.count()
+    blocks = int(ratings.sparkSession.conf.get("cinerank.als.blocks", None) or block_count(n_ratings))
+    rated = ratings.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
     als = ALS(rank=p.rank, maxIter=p.max_iter, regParam=p.reg_param, seed=p.seed,
               implicitPrefs=p.implicit, alpha=p.alpha, numUserBlocks=p.user_blocks or blocks,
               numItemBlocks=p.item_blocks or blocks, userCol="user_id", itemCol="movie_id",
               ratingCol="rating", coldStartStrategy="drop",
               checkpointInterval=p.checkpoint_interval)
-    model = als.fit(ratings.select("user_id", "movie_id", F.col("rating").cast("float")))
+    shared = n_ratings >= SHARED_FROM and p.max_iter > 0 and not p.implicit
+    model = _fit_shared(als, rated, p) if shared else als.fit(rated)
     return factor_model(model), model
 
 
+def _fit_shared(als: ALS, rated: DataFrame, p: AlsParams) -> ALSModel:
+    """The model that ``als`` would fit, with a popular movie's ratings shared out over all tasks.
+
+    For few ratings ``als`` itself is faster. The vectors that it starts from only depend on the
+    users, so it draws them from one rating of each.
+    """
+    first = rated.groupBy("user_id").agg(F.min("movie_id").alias("movie_id"), F.min("rating").alias("rating"))
+    start = als.copy({als.maxIter: 0}).fit(first)
+    ids = [F.col(c).cast("int").alias(c) for c in ("user_id", "movie_id")]
+    users, movies = fit_sweeps(rated.select(*ids, "rating"), start.userFactors, p.rank, p.max_iter, p.reg_param,
+                               als.getNumUserBlocks(), p.checkpoint_interval)
+    java = rated.sparkSession.sparkContext._jvm.org.apache.spark.ml.recommendation.ALSModel(
+        start.uid, p.rank, users._jdf, movies._jdf)
+    return ALSModel(java).setUserCol("user_id").setItemCol("movie_id").setColdStartStrategy("drop")
+
+
 def fit_vectors(ratings: DataFrame, params: AlsParams | None = None) -> FactorModel:
     """Fit on checked ratings and keep only the vectors, in the checkpoint folder.
 
