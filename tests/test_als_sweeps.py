@@ -34,3 +34,8 @@ def test_shares_of_a_movie_add_up_to_its_vector():
     wide = y.astype(np.float64)
     expected = np.linalg.solve(wide.T @ wide + 0.1 * 3000 * np.eye(3), wide.T @ r)
     assert np.allclose(solved(sum(shares), 3, 0.1)[0], expected, rtol=1e-5)
+
+
+def test_blocks_stay_few():
+    """Each block sends sums for all of its movies, so more blocks shuffle more."""
+    assert als.block_count(70_000_000) == 10
